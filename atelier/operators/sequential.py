@@ -24,6 +24,7 @@ def resolve_patches(
     key: str,
     fields: Sequence[str],
     blocked: Column,
+    order: Sequence[str] = ("request_id",),
 ) -> DataFrame:
     """Add current values, outcome and images to a per-key patch log.
 
@@ -32,9 +33,10 @@ def resolve_patches(
     before any request), and for each field ``has_<f>`` and ``new_<f>``.
     ``blocked`` is the outcome of checks that stop a request before it
     touches the row (NULL when none).  Adds ``cur_<f>``, ``outcome``,
-    ``cur_updated_at`` and ``after_<f>``.
+    ``cur_updated_at`` and ``after_<f>``.  ``order`` names the columns that
+    give the order in which the requests apply (call order by default).
     """
-    by_key = Window.partitionBy(key).orderBy("request_id")
+    by_key = Window.partitionBy(key).orderBy(*order)
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     r = requests.withColumn("_blocked", blocked)
     applied = F.col("_blocked").isNull()
@@ -59,6 +61,7 @@ def resolve_patches(
     ).drop("_blocked")
 
 
-def first_effective_delete(deletes: DataFrame, key: str) -> DataFrame:
-    """Per key, the request id of the first delete that succeeds (key, deleted_at)."""
-    return deletes.groupBy(key).agg(F.min("request_id").alias("deleted_at"))
+def first_effective_delete(deletes: DataFrame, key: str,
+                           order: Sequence[str] = ("request_id",)) -> DataFrame:
+    """Per key, the order position (a struct of ``order``) of the first delete that succeeds."""
+    return deletes.groupBy(key).agg(F.min(F.struct(*order)).alias("deleted_at"))

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from atelier.functions.columns import BOOKING_STATUSES, PRICE_UPPER, row_image
 from atelier.functions.ordinals import sequential_ids, time_bucket
-from atelier.operators.sequential import resolve_patches
+from atelier.operators.sequential import first_effective_delete, resolve_patches
 from atelier.sources.requests import BOOKING_ROUTES, CLIENT_ROUTES, body_keys, distinct_requests
 from atelier.sources.tables import SPECS, Tables
 
@@ -40,7 +40,9 @@ CLIENT_BODY = ("first_name string, last_name string, email string, phone string,
                "is_problem_client boolean, notes string")
 # local@domain.tld with no white space.
 EMAIL_PATTERN = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
-LONG_MIN = -(1 << 63)
+# Call order (the batch log) and arrival order (the stream).
+REQUEST_ORDER = ("request_id",)
+ARRIVAL_ORDER = ("received_at", "request_id")
 
 
 @dataclass
@@ -82,10 +84,16 @@ def _changes(res: DataFrame, table: str, key: str, columns: list[str], fields: l
                     F.when(F.col("outcome") == "updated", after).alias("after")))
 
 
-def _apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def _change_order(order: tuple[str, ...]) -> Column:
+    """The order of change rows, which carry received_at as ``ts``."""
+    return F.struct(*[F.col("ts" if c == "received_at" else c) for c in order])
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, key: str,
+                   order: tuple[str, ...] = REQUEST_ORDER) -> DataFrame:
     deleted = changes.where(F.col("op") == "DELETE").select(F.col("record_id").alias(key))
     last = (changes.where(F.col("op") == "UPDATE").groupBy("record_id")
-            .agg(F.max_by("after", "request_id").alias("after"))
+            .agg(F.max_by("after", _change_order(order)).alias("after"))
             .join(deleted.select(F.col(key).alias("record_id")), "record_id", "left_anti"))
     kept = table.join(deleted, key, "left_anti").join(
         last.select(F.col("record_id").alias(key)), key, "left_anti")
@@ -97,18 +105,18 @@ def _apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def apply_booking_requests(requests: DataFrame, bookings: DataFrame, payments: DataFrame,
-                           services: DataFrame) -> RequestResult:
+                           services: DataFrame, order: tuple[str, ...] = REQUEST_ORDER) -> RequestResult:
     d = distinct_requests(requests, BOOKING_ROUTES).select(
         "request_id", "received_at", "route", F.col("target_id").alias("booking_id"),
         *_parse_fields(BOOKING_BODY, BOOKING_FIELDS))
     paid = payments.select("booking_id").distinct().withColumn("_paid", F.lit(True))
     r = d.join(_prefixed(bookings, "booking_id"), "booking_id", "left").join(paid, "booking_id", "left")
     is_delete = F.col("route") == "DELETE /bookings"
-    deleting = (r.where(is_delete & F.col("_exists") & F.col("_paid").isNull())
-                .groupBy("booking_id").agg(F.min("request_id").alias("_deleted_at")))
-    r = r.join(deleting, "booking_id", "left")
+    deleting = first_effective_delete(
+        r.where(is_delete & F.col("_exists") & F.col("_paid").isNull()), "booking_id", order)
+    r = r.join(deleting.withColumnRenamed("deleted_at", "_deleted_at"), "booking_id", "left")
     exists = F.coalesce(F.col("_exists"), F.lit(False)) & (
-        F.col("_deleted_at").isNull() | (F.col("request_id") <= F.col("_deleted_at")))
+        F.col("_deleted_at").isNull() | (F.struct(*order) <= F.col("_deleted_at")))
     price = F.round(F.col("raw_total_price"), 2)
     r = r.select(
         "*",
@@ -126,12 +134,13 @@ def apply_booking_requests(requests: DataFrame, bookings: DataFrame, payments: D
         .when(~F.col("body_ok"), "bad_body")
         .when(F.col("_invalid"), "invalid")
     )
-    res = resolve_patches(r, "booking_id", BOOKING_FIELDS, blocked)
+    res = resolve_patches(r, "booking_id", BOOKING_FIELDS, blocked, order)
     columns = SPECS["bookings"].columns
     changes = _changes(res, "bookings", "booking_id", columns, BOOKING_FIELDS)
     outcomes = res.select("request_id", "route", "booking_id", "outcome")
     deleted_ids = changes.where(F.col("op") == "DELETE").select(F.col("record_id").alias("booking_id"))
-    return RequestResult(outcomes, changes, _apply_changes(bookings.select(*columns), changes, "booking_id"),
+    return RequestResult(outcomes, changes,
+                         apply_changes(bookings.select(*columns), changes, "booking_id", order),
                          services.join(deleted_ids, "booking_id", "left_anti"))
 
 
@@ -144,18 +153,19 @@ def apply_booking_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Clients
 
 
-def _client_requests(requests: DataFrame, clients: DataFrame, bookings: DataFrame) -> DataFrame:
+def _client_requests(requests: DataFrame, clients: DataFrame, bookings: DataFrame,
+                     order: tuple[str, ...]) -> DataFrame:
     d = distinct_requests(requests, CLIENT_ROUTES).select(
         "request_id", "received_at", "route", F.col("target_id").alias("client_id"),
         *_parse_fields(CLIENT_BODY, CLIENT_FIELDS))
     booked = bookings.select("client_id").distinct().withColumn("_booked", F.lit(True))
     r = d.join(_prefixed(clients, "client_id"), "client_id", "left").join(booked, "client_id", "left")
     is_delete = F.col("route") == "DELETE /clients"
-    deleting = (r.where(is_delete & F.col("_exists") & F.col("_booked").isNull())
-                .groupBy("client_id").agg(F.min("request_id").alias("_deleted_at")))
-    r = r.join(deleting, "client_id", "left")
+    deleting = first_effective_delete(
+        r.where(is_delete & F.col("_exists") & F.col("_booked").isNull()), "client_id", order)
+    r = r.join(deleting.withColumnRenamed("deleted_at", "_deleted_at"), "client_id", "left")
     exists = F.coalesce(F.col("_exists"), F.lit(False)) & (
-        F.col("_deleted_at").isNull() | (F.col("request_id") <= F.col("_deleted_at")))
+        F.col("_deleted_at").isNull() | (F.struct(*order) <= F.col("_deleted_at")))
 
     def bad_text(f: str, limit: int) -> Column:
         return F.col(f"has_{f}") & (F.col(f"raw_{f}").isNull() | (F.char_length(f"raw_{f}") > limit))
@@ -174,44 +184,52 @@ def _client_requests(requests: DataFrame, clients: DataFrame, bookings: DataFram
     return r.withColumn("_static", static)
 
 
-def _email_conflicts(res: DataFrame, clients: DataFrame) -> DataFrame:
-    """Request ids whose new e-mail is held by another client just before them."""
+def _email_conflicts(res: DataFrame, clients: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Request ids whose new e-mail is held by another client just before them.
+
+    Events are placed on the request order ``t`` (a struct of ``order``);
+    the initial holders have ``t`` NULL, which sorts before every request.
+    """
+    t = F.struct(*order)
     queries = res.where((F.col("route") == "PATCH /clients") & F.col("_static").isNull()
                         & F.col("has_email") & F.col("new_email").isNotNull()).select(
-        "request_id", F.col("new_email").alias("email"), F.col("request_id").alias("t"),
+        "request_id", F.col("new_email").alias("email"), t.alias("t"),
         F.lit(0).alias("kind"), F.lit(0).alias("delta"),
         F.col("cur_email").eqNullSafe(F.col("new_email")).cast("int").alias("own"))
     moved = res.where((F.col("outcome") == "updated") & F.col("has_email")
                       & ~F.col("after_email").eqNullSafe(F.col("cur_email")))
     gone = res.where(F.col("outcome") == "deleted")
+    no_time = F.lit(None).cast(res.select(t.alias("t")).schema["t"].dataType)
     events = (
-        clients.select(F.col("email"), F.lit(LONG_MIN).alias("t"), F.lit(1).alias("delta"))
-        .unionByName(moved.select(F.col("cur_email").alias("email"), F.col("request_id").alias("t"),
+        clients.select(F.col("email"), no_time.alias("t"), F.lit(1).alias("delta"))
+        .unionByName(moved.select(F.col("cur_email").alias("email"), t.alias("t"),
                                   F.lit(-1).alias("delta")))
-        .unionByName(moved.select(F.col("after_email").alias("email"), F.col("request_id").alias("t"),
+        .unionByName(moved.select(F.col("after_email").alias("email"), t.alias("t"),
                                   F.lit(1).alias("delta")))
-        .unionByName(gone.select(F.col("cur_email").alias("email"), F.col("request_id").alias("t"),
+        .unionByName(gone.select(F.col("cur_email").alias("email"), t.alias("t"),
                                  F.lit(-1).alias("delta")))
         .where(F.col("email").isNotNull())
         .join(queries.select("email").distinct(), "email", "left_semi")
         .select("email", "t", F.lit(1).alias("kind"), "delta",
                 F.lit(None).cast("long").alias("request_id"), F.lit(0).alias("own"))
     )
-    sweep = Window.partitionBy("email").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    sweep = Window.partitionBy("email").orderBy(F.col("t").asc_nulls_first(), "kind") \
+        .rowsBetween(Window.unboundedPreceding, -1)
     swept = queries.unionByName(events).select(
         "request_id", "kind", "own", F.coalesce(F.sum("delta").over(sweep), F.lit(0)).alias("holders"))
     return swept.where((F.col("kind") == 0) & (F.col("holders") - F.col("own") > 0)).select("request_id")
 
 
-def apply_client_requests(requests: DataFrame, clients: DataFrame, bookings: DataFrame) -> RequestResult:
+def apply_client_requests(requests: DataFrame, clients: DataFrame, bookings: DataFrame,
+                          order: tuple[str, ...] = REQUEST_ORDER) -> RequestResult:
     spark = requests.sparkSession
-    base = _client_requests(requests, clients, bookings).checkpoint()
+    base = _client_requests(requests, clients, bookings, order).checkpoint()
     conflicts = spark.createDataFrame([], T.StructType([T.StructField("request_id", T.LongType())]))
     while True:
         r = base.join(conflicts.withColumn("_dup", F.lit(True)), "request_id", "left")
         blocked = F.coalesce(F.col("_static"), F.when(F.col("_dup").isNotNull(), "duplicate_email"))
-        res = resolve_patches(r, "client_id", CLIENT_FIELDS, blocked)
-        found = _email_conflicts(res, clients).checkpoint()
+        res = resolve_patches(r, "client_id", CLIENT_FIELDS, blocked, order)
+        found = _email_conflicts(res, clients, order).checkpoint()
         differ = (found.join(conflicts, "request_id", "left_anti").limit(1).count()
                   + conflicts.join(found, "request_id", "left_anti").limit(1).count())
         conflicts = found
@@ -220,7 +238,8 @@ def apply_client_requests(requests: DataFrame, clients: DataFrame, bookings: Dat
     columns = SPECS["studio_clients"].columns
     changes = _changes(res, "clients", "client_id", columns, CLIENT_FIELDS)
     outcomes = res.select("request_id", "route", "client_id", "outcome")
-    return RequestResult(outcomes, changes, _apply_changes(clients.select(*columns), changes, "client_id"))
+    return RequestResult(outcomes, changes,
+                         apply_changes(clients.select(*columns), changes, "client_id", order))
 
 
 def apply_client_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -314,17 +333,20 @@ def _booking_struct() -> T.StructType:
 def studio_audit_trail(inserts: DataFrame, booking_changes: DataFrame,
                        client_changes: DataFrame) -> DataFrame:
     """Audit rows for imported bookings, booking updates and deletes, client updates."""
-    def as_text(df: DataFrame) -> DataFrame:
-        return df.select("request_id", "ts", "table_name", "op", "record_id",
-                         F.to_json("before", _JSON).alias("before_json"),
-                         F.to_json("after", _JSON).alias("after_json"))
-    both = as_text(inserts).unionByName(as_text(booking_changes)).unionByName(as_text(client_changes))
-    both = both.select("request_id", "ts", "table_name", "op", "record_id",
-                       F.col("before_json").alias("before"), F.col("after_json").alias("after"))
-    return _audit_from_text(both)
+    both = (changes_as_text(inserts).unionByName(changes_as_text(booking_changes))
+            .unionByName(changes_as_text(client_changes)))
+    return audit_rows(both)
+
+
+def changes_as_text(changes: DataFrame) -> DataFrame:
+    """Changes with their row images as JSON text, so tables of any shape share one log."""
+    return changes.select("request_id", "ts", "table_name", "op", "record_id",
+                          F.to_json("before", _JSON).alias("before"),
+                          F.to_json("after", _JSON).alias("after"))
 
 
-def _audit_from_text(changes: DataFrame, first_id: int | Column = 1, keep_key: bool = False) -> DataFrame:
+def audit_rows(changes: DataFrame, first_id: int | Column = 1, keep_key: bool = False) -> DataFrame:
+    """Number the audited changes (images as text) into audit log rows from ``first_id`` on."""
     rows = audited(changes).select(
         "request_id", "table_name", F.col("op").alias("operation"), "record_id",
         F.lit(None).cast("string").alias("changed_by"),

@@ -186,7 +186,7 @@ def rating_counts_table(spark: SparkSession, out_dir: str, content: DataFrame) -
 def stream_rating_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     out = scratch_dir(spark, "rating-stream")
-    run_rating_stream(spark, _glob(table_path(base_dir, "api_requests")), t.ratings, t.members,
+    run_rating_stream(spark, single_file_glob(table_path(base_dir, "api_requests")), t.ratings, t.members,
                       t.content_items, out)
     return rating_audit_table(spark, out)
 
@@ -194,12 +194,12 @@ def stream_rating_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_rating_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     out = scratch_dir(spark, "rating-counts")
-    run_rating_stream(spark, _glob(table_path(base_dir, "api_requests")), t.ratings, t.members,
+    run_rating_stream(spark, single_file_glob(table_path(base_dir, "api_requests")), t.ratings, t.members,
                       t.content_items, out)
     run_count_stream(spark, out)
     return rating_counts_table(spark, out, read_raw(spark, base_dir, "content_items"))
 
 
-def _glob(path: str) -> str:
+def single_file_glob(path: str) -> str:
     """A path the file stream source accepts for a single file or a folder."""
     return path[:-1] + f"[{path[-1]}]"

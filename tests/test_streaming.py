@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from atelier.plans import rating_requests as rr
+from atelier.plans import studio_requests as sq
 from atelier.streaming import rating_stream as rs
+from atelier.streaming import studio_stream as ss
 from atelier.sources.tables import Tables
 
 
@@ -50,3 +52,30 @@ def test_rating_stream_equals_batch_after_restart(spark, sf001, tmp_path):
 def test_rating_counts_job_matches_batch_when_nothing_is_late(spark, sf001):
     got = {r.content_id: r.rating_count for r in rs.stream_rating_counts_job(spark, sf001).collect()}
     assert len(got) == Tables(spark, sf001).content_items.count()
+
+
+def test_studio_stream_equals_batch_after_restart(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    incoming = str(tmp_path / "incoming")
+    os.makedirs(incoming)
+    part1, part2 = _split_by_arrival(spark, t.api_requests, str(tmp_path / "parts"))
+    out = str(tmp_path / "out")
+    for i, part in enumerate([part1, part2]):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), os.path.join(incoming, f"{i}-{f}"))
+        ss.run_studio_stream(spark, incoming, t.studio_clients, t.bookings, t.payments,
+                             t.booking_services, out)
+    got = sorted(tuple(r) for r in ss.studio_audit_table(spark, out).collect())
+    booking_changes = sq.apply_booking_requests(t.api_requests, t.bookings, t.payments,
+                                                t.booking_services, sq.ARRIVAL_ORDER).changes
+    client_changes = sq.apply_client_requests(t.api_requests, t.studio_clients, t.bookings,
+                                              sq.ARRIVAL_ORDER).changes
+    want = sq.audit_rows(sq.changes_as_text(booking_changes)
+                         .unionByName(sq.changes_as_text(client_changes))).collect()
+    assert len(want) > 0
+    assert got == sorted(tuple(r) for r in want)
+    # Nothing new: a further run appends nothing.
+    ss.run_studio_stream(spark, incoming, t.studio_clients, t.bookings, t.payments,
+                         t.booking_services, out)
+    assert ss.studio_audit_table(spark, out).count() == len(want)
