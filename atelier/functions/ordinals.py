@@ -2,8 +2,8 @@
 
 A window with no ``partitionBy`` (or one whose partition is a hot key) sends
 every row to one task.  These helpers split the order into *buckets* - a
-coarse, monotone function of the ordering key such as ``request_id // 2^20``
-- compute one small summary row per bucket, carry it forward over the
+coarse, monotone function of the ordering key such as ``request_id // 2^20``,
+or the parts of a range partitioning of the order itself - compute one small summary row per bucket, carry it forward over the
 buckets (a window over the summaries only, which number in the thousands
 even at very large scale), and finish each bucket with an ordinary window
 partitioned by bucket.  The work stays spread over all tasks whatever the
@@ -25,26 +25,33 @@ def id_bucket(col: str, width: int = DEFAULT_BUCKET_ROWS) -> Column:
     return F.floor(F.col(col) / F.lit(width)).cast("long")
 
 
-def time_bucket(col: str, seconds: int = 3600) -> Column:
-    """Bucket of a timestamp: consecutive ranges of ``seconds``."""
-    return F.floor(F.unix_micros(F.col(col).cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("long")
-
-
 def sequential_ids(
     df: DataFrame,
     order_cols: Sequence[str | Column],
-    bucket: Column,
+    bucket: Column | None = None,
     id_col: str = "id",
     start: int | Column = 1,
     partition_cols: Sequence[str] = (),
+    buckets: int | None = None,
 ) -> DataFrame:
     """Number rows 0-gap in ``order_cols`` order (within ``partition_cols``).
 
-    ``bucket`` must not decrease along the order.  ``start`` may be a column
-    (for instance a per-partition high-water mark plus one).
+    ``bucket`` must not decrease along the order.  Without one, the rows are
+    range-partitioned on the order itself into ``buckets`` parts (default:
+    the shuffle partition count) and the part index is the bucket, which
+    stays balanced even when one time or one key holds most rows.  That
+    index is fixed by checkpointing the partitioned rows to the shared
+    checkpoint folder.  ``start`` may be a column (for instance a
+    per-partition high-water mark plus one).
     """
     parts = list(partition_cols)
-    b = df.withColumn("_bucket", bucket)
+    if bucket is None:
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        b = (df.repartitionByRange(n, *parts, *order_cols)
+             .withColumn("_bucket", F.spark_partition_id().cast("long"))
+             .checkpoint())
+    else:
+        b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*parts) if parts else Window).orderBy("_bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from atelier.functions.columns import BOOKING_STATUSES, PRICE_UPPER, row_image
-from atelier.functions.ordinals import sequential_ids, time_bucket
+from atelier.functions.ordinals import sequential_ids
 from atelier.operators.sequential import first_effective_delete, resolve_patches
 from atelier.sources.requests import BOOKING_ROUTES, CLIENT_ROUTES, body_keys, distinct_requests
 from atelier.sources.tables import SPECS, Tables
@@ -352,8 +352,9 @@ def audit_rows(changes: DataFrame, first_id: int | Column = 1, keep_key: bool =
         F.lit(None).cast("string").alias("changed_by"),
         F.col("before").alias("old_values"), F.col("after").alias("new_values"),
         F.col("ts").alias("change_timestamp"), change_key().alias("change_key"))
+    # Range buckets: one import stamps all its rows with the same time.
     numbered = sequential_ids(rows, ["change_timestamp", "table_name", "record_id", "change_key"],
-                              time_bucket("change_timestamp", 86400), id_col="audit_id", start=first_id)
+                              id_col="audit_id", start=first_id)
     cols = ["audit_id", "table_name", "operation", "record_id", "changed_by", "old_values",
             "new_values", "change_timestamp"]
     return numbered.select(*cols, *(["change_key", "request_id"] if keep_key else []))

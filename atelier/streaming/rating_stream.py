@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from atelier.functions.ordinals import sequential_ids, time_bucket
+from atelier.functions.ordinals import sequential_ids
 from atelier.plans.rating_requests import KEY, _static_outcome, initial_ratings
 from atelier.session import scratch_dir
 from atelier.sources.requests import RATING_ROUTES, body_keys
@@ -120,8 +120,7 @@ def _write_batch(out_dir: str):
         except Exception:
             earlier = 0
         batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
-        audit = sequential_ids(batch, ["received_at", "request_id"], time_bucket("received_at", 86400),
-                               id_col="audit_id", start=earlier + 1)
+        audit = sequential_ids(batch, ["received_at", "request_id"], id_col="audit_id", start=earlier + 1)
         (audit.select(*AUDIT_COLUMNS[:-1], F.col("received_at").alias("action_at"), "request_id")
          .write.mode("overwrite").parquet(f"{out_dir}/audit/batch_id={batch_id}"))
         (spark.createDataFrame([(n,)], "n long").write.mode("overwrite")
