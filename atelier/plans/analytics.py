@@ -110,33 +110,47 @@ def client_identity_clusters_job(spark: SparkSession, base_dir: str) -> DataFram
 # Room conflicts
 
 
-def room_day_conflicts(bookings: DataFrame) -> DataFrame:
-    """Overlapping pairs and peak concurrency per room-day, by a start/end sweep."""
+def day_conflicts(bookings: DataFrame, key: str) -> DataFrame:
+    """Overlapping pairs and peak concurrency per (``key``, day), by a start/end sweep."""
     live = bookings.where((F.col("status") != "cancelled")
                           & (F.col("session_end_time") > F.col("session_start_time")))
-    starts = live.select("room_id", "session_date", F.col("session_start_time").alias("t"),
+    starts = live.select(key, "session_date", F.col("session_start_time").alias("t"),
                          F.lit(1).alias("kind"))
-    ends = live.select("room_id", "session_date", F.col("session_end_time").alias("t"),
+    ends = live.select(key, "session_date", F.col("session_end_time").alias("t"),
                        F.lit(0).alias("kind"))
     # Ends sort before starts at the same instant: touching sessions do not overlap.
-    sweep = Window.partitionBy("room_id", "session_date").orderBy("t", "kind") \
+    sweep = Window.partitionBy(key, "session_date").orderBy("t", "kind") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ev = starts.unionByName(ends).select(
-        "room_id", "session_date", "kind",
+        key, "session_date", "kind",
         F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(sweep).alias("ended"),
         F.sum(F.when(F.col("kind") == 1, 1).otherwise(-1)).over(sweep).alias("running"),
     )
-    per_day = ev.groupBy("room_id", "session_date").agg(
+    per_day = ev.groupBy(key, "session_date").agg(
         F.sum(F.col("kind")).cast("long").alias("n"),
         F.sum(F.when(F.col("kind") == 1, F.col("ended"))).cast("long").alias("apart"),
         F.max("running").cast("int").alias("peak"),
     )
-    return (per_day.select("room_id", "session_date",
+    return (per_day.select(key, "session_date",
                            (F.col("n") * (F.col("n") - 1) / 2 - F.col("apart")).cast("long").alias("pairs"),
                            "peak")
             .where(F.col("pairs") > 0))
 
 
+def room_day_conflicts(bookings: DataFrame) -> DataFrame:
+    """Room-days with overlapping sessions: overlapping pairs and peak parallel sessions."""
+    return day_conflicts(bookings, "room_id")
+
+
+def photographer_day_conflicts(bookings: DataFrame) -> DataFrame:
+    """Photographer-days with overlapping sessions: the same person booked twice at once."""
+    return day_conflicts(bookings, "photographer_id")
+
+
+def photographer_day_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return photographer_day_conflicts(Tables(spark, base_dir).bookings)
+
+
 ROOM_DAY_CONFLICTS_SQL = """
 WITH b AS (SELECT booking_id, room_id, session_date, session_start_time AS s, session_end_time AS e
            FROM bookings WHERE status <> 'cancelled' AND session_end_time > session_start_time),
@@ -152,6 +166,9 @@ GROUP BY p.room_id, p.session_date, p.pairs
 """
 
 
+PHOTOGRAPHER_DAY_CONFLICTS_SQL = ROOM_DAY_CONFLICTS_SQL.replace("room_id", "photographer_id")
+
+
 def room_day_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return room_day_conflicts(Tables(spark, base_dir).bookings)
 

@@ -18,6 +18,7 @@ SQL_CASES = {
     "validate_member_lists": (q.validate_member_lists_job, q.VALIDATE_MEMBER_LISTS_SQL),
     "client_duplicate_emails": (an.client_duplicate_emails_job, an.CLIENT_DUPLICATE_EMAILS_SQL),
     "room_day_conflicts": (an.room_day_conflicts_job, an.ROOM_DAY_CONFLICTS_SQL),
+    "photographer_day_conflicts": (an.photographer_day_conflicts_job, an.PHOTOGRAPHER_DAY_CONFLICTS_SQL),
 }
 
 
