@@ -236,3 +236,16 @@ class Tables:
         """Register tables as temp views under their own names."""
         for name in names or list(SPECS):
             getattr(self, name).createOrReplaceTempView(name)
+
+
+def define_table(spark: SparkSession, spec: TableSpec, location: str, replace: bool = False) -> DataFrame:
+    """Create the catalog table ``spec.name`` over Parquet at ``location`` if absent.
+
+    With ``replace`` the catalog entry is dropped and created again first;
+    the files at ``location`` are left as they are.
+    """
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS `{spec.name}`")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{spec.name}` ({cols}) USING parquet LOCATION '{location}'")
+    return spark.table(spec.name)
