@@ -8,13 +8,14 @@ audit trails, in batch and in Structured Streaming.
 
 Layout:
 
-* ``sources``   - declared table schemas, typed readers, CSV upload parsing,
-                  API request logs.
+* ``sources``   - declared table schemas, typed readers, catalog tables,
+                  CSV upload parsing, API request logs, the data generator.
 * ``functions`` - reusable column expressions and skew-safe numbering.
-* ``operators`` - generic building blocks: constraint checks, row images,
-                  sequential-request resolution.
+* ``operators`` - generic building blocks: constraint checks, per-key patch
+                  resolution, row insertion and reloads, JSON record checks.
 * ``plans``     - the domain jobs (reports, imports, request application,
-                  audit, analytics, models, the nightly run).
+                  audit, analytics, models, equipment, the SQL surface, the
+                  nightly run).
 * ``streaming`` - the continuous versions of the request and audit jobs.
 """
 
