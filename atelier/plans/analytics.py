@@ -75,18 +75,25 @@ def connected_components(edges: DataFrame, node: str = "client_id", key: str = "
     """Minimum node id of each node's component in a node-key bipartite graph.
 
     Repeats "key takes the least label of its nodes, node takes the least
-    label of its keys" until no label changes.  Each round's result is
-    checkpointed to the shared checkpoint folder, which cuts the lineage
-    and lets a lost executor recompute from the last round only.
+    label of its keys, node takes its label's label" until no label
+    changes.  A label is always a node of the same component, so the last
+    step (pointer jumping) is safe and shortens long chains geometrically
+    instead of by one link per round.  Each round's result is checkpointed
+    to the shared checkpoint folder, which cuts the lineage and lets a lost
+    executor recompute from the last round only.
     """
     edges = edges.select(node, key).checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
     while True:
         key_min = (edges.join(labels, node).groupBy(key).agg(F.min("label").alias("klabel")))
         proposed = (edges.join(key_min, key).groupBy(node).agg(F.min("klabel").alias("new")))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.coalesce(F.col("new") < F.col("label"), F.lit(False))).alias("changed"))
+        stepped = labels.join(proposed, node, "left").select(
+            node, "label", F.least("label", F.coalesce("new", "label")).alias("next"))
+        hops = stepped.select(F.col(node).alias("next"), F.col("next").alias("hop"))
+        updated = (stepped.join(hops, "next", "left")
+                   .select(node, F.least("next", F.coalesce("hop", "next")).alias("new_label"), "label")
+                   .select(node, F.col("new_label").alias("label"),
+                           (F.col("new_label") < F.col("label")).alias("changed"))
                    .checkpoint())
         changed = updated.where("changed").limit(1).count()
         labels = updated.drop("changed")

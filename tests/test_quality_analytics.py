@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from atelier.plans import analytics as an
 from atelier.plans import quality as q
@@ -147,3 +148,17 @@ def test_heavy_hitters(spark, sf001):
     got = {r.content_id: r.requests for r in an.heavy_hitter_content(t.api_requests).collect()}
     assert {k for k, v in counts.items() if v >= 0.01 * n} <= set(got)
     assert all(counts[k] >= 0.005 * n and abs(v - counts[k]) <= 0.001 * n for k, v in got.items())
+
+
+def test_components_of_a_long_chain_converge_quickly(spark):
+    # Node i shares key i with node i + 1: one component of 300 nodes, listed in reverse
+    # so the least label has to travel the whole chain.
+    n = 300
+    edges = spark.range(1, n + 1).select(
+        F.col("id").alias("client_id"), F.concat(F.lit("k"), F.col("id")).alias("key")).unionByName(
+        spark.range(2, n + 1).select(F.col("id").alias("client_id"),
+                                     F.concat(F.lit("k"), F.col("id") - 1).alias("key")))
+    labels = an.connected_components(edges.select((F.lit(n + 1) - F.col("client_id")).alias("client_id"),
+                                                  "key"))
+    got = labels.agg(F.count("*"), F.countDistinct("label"), F.min("label")).first()
+    assert tuple(got) == (n, 1, 1)
