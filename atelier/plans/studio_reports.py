@@ -931,3 +931,80 @@ def cluster_bookings_by_month_job(spark: SparkSession, base_dir: str) -> DataFra
     return (cluster_bookings_by_month(Tables(spark, base_dir).bookings)
             .select("booking_id", "session_month", "room_id", "client_id", "session_date",
                     "status", "total_price"))
+
+
+# --------------------------------------------------------------------------
+# Client lifetime value
+
+
+def client_lifetime_value(clients: DataFrame, bookings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per client: bookings, completed sessions and revenue, money paid and refunded, activity span.
+
+    Payments are summed per booking and bookings per client before any join
+    to the client list, so a client holding a large share of all bookings is
+    absorbed by partial aggregation instead of landing in one join task.
+    Active months are counted from (client, month) pairs, which are bounded
+    per client.
+    """
+    zero = F.lit(0).cast("decimal(10,2)")
+    per_booking = payments.groupBy("booking_id").agg(
+        F.sum(F.when(F.col("status") == "completed", F.col("amount")).otherwise(zero)).alias("paid"),
+        F.sum(F.when(F.col("status") == "refunded", F.col("amount")).otherwise(zero)).alias("refunded"))
+    completed = F.col("status") == "completed"
+    b = bookings.select("booking_id", "client_id", "status", "total_price", "session_date") \
+        .join(per_booking, "booking_id", "left")
+    per_client = b.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("bookings_count"),
+        F.count(F.when(completed, 1)).alias("completed_sessions"),
+        F.sum(F.when(completed, F.col("total_price"))).alias("completed_revenue"),
+        F.sum("paid").alias("paid_amount"), F.sum("refunded").alias("refunded_amount"),
+        F.min("session_date").alias("first_session"), F.max("session_date").alias("last_session"))
+    months = (bookings.where(F.col("status") != "cancelled")
+              .select("client_id", month_of("session_date").alias("month")).distinct()
+              .groupBy("client_id").agg(F.count(F.lit(1)).alias("active_months")))
+    z20 = F.lit(0).cast("decimal(20,2)")
+    zero_long = F.lit(0).cast("long")
+    return (clients.select("client_id", full_name("first_name", "last_name").alias("client_name"))
+            .join(per_client, "client_id", "left").join(months, "client_id", "left")
+            .select("client_id", "client_name",
+                    F.coalesce("bookings_count", zero_long).alias("bookings_count"),
+                    F.coalesce("completed_sessions", zero_long).alias("completed_sessions"),
+                    F.coalesce("completed_revenue", z20).cast("decimal(20,2)").alias("completed_revenue"),
+                    F.coalesce("paid_amount", z20).cast("decimal(20,2)").alias("paid_amount"),
+                    F.coalesce("refunded_amount", z20).cast("decimal(20,2)").alias("refunded_amount"),
+                    "first_session", "last_session",
+                    F.coalesce("active_months", zero_long).alias("active_months")))
+
+
+CLIENT_LIFETIME_VALUE_SQL = """
+WITH p AS (
+  SELECT booking_id,
+         sum(CASE WHEN status = 'completed' THEN amount ELSE 0 END) AS paid,
+         sum(CASE WHEN status = 'refunded' THEN amount ELSE 0 END) AS refunded
+  FROM payments GROUP BY booking_id),
+b AS (
+  SELECT b.client_id, count(*) AS n, count(CASE WHEN b.status = 'completed' THEN 1 END) AS done,
+         sum(CASE WHEN b.status = 'completed' THEN b.total_price END) AS revenue,
+         sum(p.paid) AS paid, sum(p.refunded) AS refunded,
+         min(b.session_date) AS first_session, max(b.session_date) AS last_session
+  FROM bookings b LEFT JOIN p ON p.booking_id = b.booking_id GROUP BY b.client_id),
+m AS (
+  SELECT client_id, count(DISTINCT strftime(session_date, '%Y-%m')) AS months
+  FROM bookings WHERE status <> 'cancelled' GROUP BY client_id)
+SELECT c.client_id, c.first_name || ' ' || c.last_name AS client_name,
+       CAST(COALESCE(b.n, 0) AS BIGINT) AS bookings_count,
+       CAST(COALESCE(b.done, 0) AS BIGINT) AS completed_sessions,
+       CAST(COALESCE(b.revenue, 0) AS DECIMAL(20,2)) AS completed_revenue,
+       CAST(COALESCE(b.paid, 0) AS DECIMAL(20,2)) AS paid_amount,
+       CAST(COALESCE(b.refunded, 0) AS DECIMAL(20,2)) AS refunded_amount,
+       b.first_session, b.last_session,
+       CAST(COALESCE(m.months, 0) AS BIGINT) AS active_months
+FROM studio_clients c
+LEFT JOIN b ON b.client_id = c.client_id
+LEFT JOIN m ON m.client_id = c.client_id
+"""
+
+
+def client_lifetime_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return client_lifetime_value(t.studio_clients, t.bookings, t.payments)

@@ -37,6 +37,7 @@ CASES = {
                                  sr.PHOTOGRAPHER_UTILISATION_SQL, False),
     "cluster_bookings_by_month": (sr.cluster_bookings_by_month_job,
                                   sr.CLUSTER_BOOKINGS_BY_MONTH_SQL, False),
+    "client_lifetime_value": (sr.client_lifetime_value_job, sr.CLIENT_LIFETIME_VALUE_SQL, False),
 }
 
 
