@@ -26,7 +26,8 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="atelier-test-ckpt-")
     session = build_session(
         "atelier-tests", master="local[8]", shuffle_partitions=8,
-        extra_conf={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g"},
+        extra_conf={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g",
+                    "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="atelier-test-warehouse-")},
     )
     yield session
     session.stop()
