@@ -21,7 +21,7 @@ Pipeline:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.plans import studio_requests as sq
@@ -42,10 +42,27 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
         return None
 
 
-def _current(base: DataFrame, earlier: DataFrame | None, key: str) -> DataFrame:
-    if earlier is None:
+def _compacted(spark: SparkSession, out_dir: str, table: str, batch_id: int) -> DataFrame | None:
+    """The latest change per record after all batches before ``batch_id``."""
+    try:
+        versions = spark.read.parquet(f"{out_dir}/compacted/{table}").where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return None
+    last = versions.agg(F.max("batch_id")).first()[0]
+    return None if last is None else versions.where(F.col("batch_id") == last).drop("batch_id")
+
+
+def _compact(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Keep one change per record: the latest in arrival order (an update's image or a delete)."""
+    both = changes if previous is None else previous.unionByName(changes)
+    latest = Window.partitionBy("record_id").orderBy(F.col("ts").desc(), F.col("request_id").desc())
+    return both.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n")
+
+
+def _current(base: DataFrame, compacted: DataFrame | None, key: str) -> DataFrame:
+    if compacted is None:
         return base
-    return sq.apply_changes(base, earlier, key, sq.ARRIVAL_ORDER)
+    return sq.apply_changes(base, compacted, key, sq.ARRIVAL_ORDER)
 
 
 def _batch_writer(clients: DataFrame, bookings: DataFrame, payments: DataFrame,
@@ -55,22 +72,24 @@ def _batch_writer(clients: DataFrame, bookings: DataFrame, payments: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cur_bookings = _current(bookings.select(*booking_cols),
-                                _earlier(spark, f"{out_dir}/changes/bookings", batch_id), "booking_id")
-        cur_clients = _current(clients.select(*client_cols),
-                               _earlier(spark, f"{out_dir}/changes/clients", batch_id), "client_id")
+        prior_bookings = _compacted(spark, out_dir, "bookings", batch_id)
+        prior_clients = _compacted(spark, out_dir, "clients", batch_id)
+        cur_bookings = _current(bookings.select(*booking_cols), prior_bookings, "booking_id")
+        cur_clients = _current(clients.select(*client_cols), prior_clients, "client_id")
         booked = sq.apply_booking_requests(batch, cur_bookings, payments, services, sq.ARRIVAL_ORDER)
         client = sq.apply_client_requests(batch, cur_clients, bookings, sq.ARRIVAL_ORDER)
-        booked.changes.write.mode("overwrite").parquet(
-            f"{out_dir}/changes/bookings/batch_id={batch_id}")
-        client.changes.write.mode("overwrite").parquet(
-            f"{out_dir}/changes/clients/batch_id={batch_id}")
-        written = (sq.changes_as_text(spark.read.parquet(f"{out_dir}/changes/bookings/batch_id={batch_id}"))
-                   .unionByName(sq.changes_as_text(
-                       spark.read.parquet(f"{out_dir}/changes/clients/batch_id={batch_id}"))))
+        written = {}
+        for table, changes, prior in (("bookings", booked.changes, prior_bookings),
+                                      ("clients", client.changes, prior_clients)):
+            path = f"{out_dir}/changes/{table}/batch_id={batch_id}"
+            changes.write.mode("overwrite").parquet(path)
+            written[table] = spark.read.parquet(path)
+            (_compact(prior, written[table]).write.mode("overwrite")
+             .parquet(f"{out_dir}/compacted/{table}/batch_id={batch_id}"))
+        text = sq.changes_as_text(written["bookings"]).unionByName(sq.changes_as_text(written["clients"]))
         prior = _earlier(spark, f"{out_dir}/audit", batch_id)
         first = 1 + (prior.count() if prior is not None else 0)
-        (sq.audit_rows(written, first_id=first, keep_key=True)
+        (sq.audit_rows(text, first_id=first, keep_key=True)
          .write.mode("overwrite").parquet(f"{out_dir}/audit/batch_id={batch_id}"))
 
     return write
