@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from atelier.functions.columns import full_name, month_of
 from atelier.plans.sqltext import money_avg, money_sum
-from atelier.sources.tables import Tables
+from atelier.sources.tables import Tables, write_clustered
 
 OPEN_STATUSES = ("new", "confirmed")
 HELD_STATUSES = ("confirmed", "completed")
@@ -911,14 +911,13 @@ def cluster_bookings_by_month(bookings: DataFrame) -> DataFrame:
 def write_bookings_by_month(bookings: DataFrame, path: str) -> None:
     """Lay bookings out by session month, sorted for room, date and client lookups.
 
-    Rows are range-partitioned on (month, room, date) so each output file holds
-    a contiguous slice, then sorted within partitions; Parquet min/max
-    statistics then let readers skip row groups on room, date and month.
+    Month folders prune by month; within them rows are range-clustered and
+    sorted on (room, date, client), so min/max statistics skip row groups on
+    room and date, and bloom filters answer booking and client id lookups.
     """
-    (cluster_bookings_by_month(bookings)
-     .repartitionByRange("session_month", "room_id", "session_date")
-     .sortWithinPartitions("session_month", "room_id", "session_date", "client_id")
-     .write.mode("overwrite").partitionBy("session_month").parquet(path))
+    write_clustered(cluster_bookings_by_month(bookings), path, partition_by=("session_month",),
+                    sort_by=("room_id", "session_date", "client_id"),
+                    bloom_columns=("booking_id", "client_id"))
 
 
 CLUSTER_BOOKINGS_BY_MONTH_SQL = """

@@ -249,3 +249,27 @@ def define_table(spark: SparkSession, spec: TableSpec, location: str, replace: b
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{spec.name}` ({cols}) USING parquet LOCATION '{location}'")
     return spark.table(spec.name)
+
+
+def write_clustered(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+                    sort_by: tuple[str, ...] = (), bloom_columns: tuple[str, ...] = ()) -> None:
+    """Write ``df`` laid out for key, range and prefix lookups.
+
+    Rows are range-partitioned on ``partition_by`` + ``sort_by`` so each file
+    holds a contiguous slice, sorted within it, which makes Parquet min/max
+    statistics skip row groups for range and prefix filters; folders by
+    ``partition_by`` let readers prune whole partitions.  Columns in
+    ``bloom_columns`` get Parquet bloom filters for equality lookups on
+    values that min/max cannot rule out (ids, e-mails).
+    """
+    keys = [*partition_by, *sort_by]
+    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+    writer = out.write.mode("overwrite")
+    if bloom_columns:
+        # Size each filter to the distinct values actually written, not the 1 MB maximum.
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    for c in bloom_columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
