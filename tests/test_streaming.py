@@ -79,3 +79,38 @@ def test_studio_stream_equals_batch_after_restart(spark, sf001, tmp_path):
     ss.run_studio_stream(spark, incoming, t.studio_clients, t.bookings, t.payments,
                          t.booking_services, out)
     assert ss.studio_audit_table(spark, out).count() == len(want)
+
+
+def test_replayed_micro_batches_write_the_same_rows_once(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    # Studio: the same batch id delivered twice, as after a stop between write and commit.
+    out = str(tmp_path / "studio")
+    write = ss._batch_writer(t.studio_clients, t.bookings, t.payments, t.booking_services, out)
+    batch = t.api_requests.where(F.col("route").isin("PATCH /clients", "PATCH /bookings",
+                                                      "DELETE /bookings", "DELETE /clients"))
+    write(batch, 0)
+    first = sorted(tuple(r) for r in ss.studio_audit_table(spark, out).collect())
+    write(batch, 0)
+    assert sorted(tuple(r) for r in ss.studio_audit_table(spark, out).collect()) == first
+    assert len(first) > 0
+
+    # Ratings: a replayed change batch leaves the audit rows and counters as they were.
+    rating_out = str(tmp_path / "ratings")
+    batch = rr.apply_rating_requests(t.api_requests, t.ratings, t.members, t.content_items,
+                                     order=rr.ARRIVAL_ORDER).changes.select(
+        "request_id", "received_at", "user_id", "content_id",
+        F.col("before.score").cast("smallint").alias("old_score"),
+        F.col("after.score").cast("smallint").alias("new_score"), F.col("op").alias("action_type"))
+    writer = rs._write_batch(rating_out)
+    writer(batch, 0)
+    once = sorted(tuple(r) for r in rs.rating_audit_table(spark, rating_out).collect())
+    writer(batch, 0)
+    assert sorted(tuple(r) for r in rs.rating_audit_table(spark, rating_out).collect()) == once
+    count_writer = rs._write_counts(rating_out)
+    deltas = spark.createDataFrame([(1, 2), (2, -1)], "content_id long, delta long")
+    count_writer(deltas, 0)
+    count_writer(deltas, 0)
+    counts = {r.content_id: r.rating_count for r in
+              rs.rating_counts_table(spark, rating_out, t.content_items).collect()}
+    base = {r.content_id: r.rating_count for r in t.content_items.collect()}
+    assert counts[1] == base[1] + 2 and counts[2] == base[2] - 1
