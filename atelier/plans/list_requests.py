@@ -29,19 +29,32 @@ class ListAppendResult:
     items: DataFrame      # list_id, content_id, position: the list items afterwards
 
 
-def append_list_items(requests: DataFrame, members: DataFrame, content: DataFrame) -> ListAppendResult:
+REQUEST_ORDER = ("request_id",)
+ARRIVAL_ORDER = ("received_at", "request_id")
+
+
+def append_list_items(requests: DataFrame, members: DataFrame, content: DataFrame,
+                      order: tuple[str, ...] = REQUEST_ORDER,
+                      added_before: DataFrame | None = None) -> ListAppendResult:
+    """Apply list appends in ``order`` (call order by default).
+
+    ``added_before`` holds items (list_id, content_id, position) appended by
+    earlier runs, which count as already listed and move the next position.
+    """
     d = distinct_requests(requests, LIST_ROUTES)
     req = d.select(
-        "request_id", F.col("target_id").alias("list_id"),
+        "request_id", "received_at", F.col("target_id").alias("list_id"),
         body_keys("body").isNotNull().alias("body_ok"),
         F.from_json("body", "content_id long")["content_id"].alias("content_id"),
     )
-    lists = list_entries(members).select(
-        "list_id",
-        F.coalesce(F.array_max(F.transform(F.coalesce("items", F.array()),
-                                           lambda i: i["position"])), F.lit(0)).alias("top"),
-        F.lit(True).alias("_list_ok"))
-    existing = list_items(members).select("list_id", "content_id", F.lit(True).alias("_listed"))
+    initial = list_items(members).select("list_id", "content_id", "position")
+    if added_before is not None:
+        initial = initial.unionByName(added_before.select("list_id", "content_id", "position"))
+    tops = initial.groupBy("list_id").agg(F.max("position").alias("_top"))
+    lists = (list_entries(members).select("list_id", F.lit(True).alias("_list_ok"))
+             .join(tops, "list_id", "left")
+             .select("list_id", F.coalesce("_top", F.lit(0)).alias("top"), "_list_ok"))
+    existing = initial.select("list_id", "content_id", F.lit(True).alias("_listed"))
     known_content = content.select("content_id", F.lit(True).alias("_content_ok"))
     r = (req.join(lists, "list_id", "left")
          .join(known_content, "content_id", "left")
@@ -53,27 +66,28 @@ def append_list_items(requests: DataFrame, members: DataFrame, content: DataFram
         .when(F.col("_listed").isNotNull(), "duplicate")
     )
     r = r.withColumn("static", static)
+    at = F.struct(*order)
     candidates = r.where(F.col("static").isNull())
-    firsts = (candidates.groupBy("list_id", "content_id")
-              .agg(F.min("request_id").alias("request_id"))
-              .withColumn("_first", F.lit(True)))
-    candidates = candidates.join(firsts, ["list_id", "content_id", "request_id"], "left")
+    firsts = (candidates.groupBy("list_id", "content_id").agg(F.min(at).alias("_first_at")))
+    candidates = candidates.join(firsts, ["list_id", "content_id"], "left") \
+        .withColumn("_first", at == F.col("_first_at"))
+    # Id buckets follow call order; any other order is range-bucketed on itself.
+    bucket = id_bucket("request_id") if tuple(order) == REQUEST_ORDER else None
     added = sequential_ids(
-        candidates.where(F.col("_first").isNotNull()),
-        ["request_id"], id_bucket("request_id"), id_col="position",
+        candidates.where(F.col("_first")),
+        list(order), bucket, id_col="position",
         start=F.col("top") + 1, partition_cols=["list_id"],
     ).select("request_id", "list_id", "content_id", F.lit("added").alias("outcome"),
              F.col("position").cast("int").alias("position"))
     others = (
         r.where(F.col("static").isNotNull())
         .select("request_id", "list_id", "content_id", F.col("static").alias("outcome"))
-        .unionByName(candidates.where(F.col("_first").isNull())
+        .unionByName(candidates.where(~F.col("_first"))
                      .select("request_id", "list_id", "content_id", F.lit("duplicate").alias("outcome")))
         .withColumn("position", F.lit(None).cast("int"))
     )
     outcomes = added.unionByName(others)
-    items = (list_items(members).select("list_id", "content_id", "position")
-             .unionByName(added.select("list_id", "content_id", "position")))
+    items = initial.unionByName(added.select("list_id", "content_id", "position"))
     return ListAppendResult(outcomes, items)
 
 

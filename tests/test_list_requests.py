@@ -78,3 +78,23 @@ def test_validate_api_requests(spark, request, which):
     base = request.getfixturevalue(which)
     assert_same_rows(rows_of_spark(rq.validate_api_requests_job(spark, base)),
                      rows_of_sql(base, rq.VALIDATE_API_REQUESTS_SQL))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_list_appends_in_arrival_order_equal_one_at_a_time(spark, request, which):
+    t = Tables(spark, request.getfixturevalue(which))
+    requests = [r.asDict() for r in t.api_requests.collect()]
+    first_copy = {}
+    for r in requests:
+        first_copy.setdefault(r["request_id"], r)
+    arrival = sorted(first_copy.values(), key=lambda r: (r["received_at"], r["request_id"]))
+    rank = {r["request_id"]: i for i, r in enumerate(arrival, start=1)}
+    want = brute_force_lists(
+        [dict(r, request_id=rank[r["request_id"]]) for r in requests],
+        [r.asDict(recursive=True) for r in t.members.collect()],
+        {r.content_id for r in t.content_items.select("content_id").collect()},
+    )
+    res = lq.append_list_items(t.api_requests, t.members, t.content_items, lq.ARRIVAL_ORDER)
+    got = {rank[r.request_id]: (r.list_id, r.content_id, r.outcome, r.position)
+           for r in res.outcomes.collect()}
+    assert got == want

@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from atelier.plans import list_requests as lq
 from atelier.plans import rating_requests as rr
 from atelier.plans import studio_requests as sq
+from atelier.streaming import list_stream as ls
 from atelier.streaming import rating_stream as rs
 from atelier.streaming import studio_stream as ss
 from atelier.sources.tables import Tables
@@ -114,3 +116,22 @@ def test_replayed_micro_batches_write_the_same_rows_once(spark, sf001, tmp_path)
               rs.rating_counts_table(spark, rating_out, t.content_items).collect()}
     base = {r.content_id: r.rating_count for r in t.content_items.collect()}
     assert counts[1] == base[1] + 2 and counts[2] == base[2] - 1
+
+
+def test_list_stream_equals_batch_in_arrival_order_after_restart(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    incoming = str(tmp_path / "incoming")
+    os.makedirs(incoming)
+    part1, part2 = _split_by_arrival(spark, t.api_requests, str(tmp_path / "parts"))
+    out = str(tmp_path / "out")
+    for i, part in enumerate([part1, part2]):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), os.path.join(incoming, f"{i}-{f}"))
+        ls.run_list_stream(spark, incoming, t.members, t.content_items, out)
+    got = sorted(tuple(r) for r in ls.list_outcomes_table(spark, out).collect())
+    want = lq.append_list_items(t.api_requests, t.members, t.content_items, lq.ARRIVAL_ORDER).outcomes
+    want = sorted(tuple(r) for r in want.select(*ls.OUTCOME_COLUMNS).collect())
+    assert len(want) > 0 and got == want
+    added = [r for r in got if r[3] == "added"]
+    assert len({(r[1], r[4]) for r in added}) == len(added)   # no position is used twice
