@@ -5,7 +5,7 @@ is an inner join, so unplaced equipment is left out, as the studio's own
 listing does.  Removing equipment removes its maintenance records too (the
 log's reference cascades), so the log never points at missing equipment.
 
-The room table is small but not bounded by contract, so no broadcast is
+The room table is small but has no size bound, so no broadcast is
 forced; adaptive execution broadcasts it when its measured size allows.
 """
 

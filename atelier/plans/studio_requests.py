@@ -11,7 +11,7 @@ earlier requests of *other* clients ended, so the batch is solved by
 fixpoint rounds.  Each round resolves all clients with the current set of
 e-mail conflicts, then re-derives the conflicts with one sweep per e-mail
 (holder count = acquisitions minus releases before the request).  A
-request's verdict depends only on earlier verdicts, so each round fixes at
+request's outcome depends only on earlier outcomes, so each round fixes at
 least the earliest wrong one and the rounds stop when the conflict set no
 longer changes, which is the sequential answer.  In practice one or two
 rounds suffice; every round's conflict set is checkpointed to the shared
