@@ -85,3 +85,55 @@ def max_before(
         .withColumn(out_col, F.greatest(F.col("_carry"), F.max(value_col).over(within)))
         .drop("_bucket", "_carry")
     )
+
+
+def last_before(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_cols: Sequence[str],
+    values: dict[str, Column],
+    bucket: Column | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add, per row, the last non-NULL value of each expression over strictly earlier rows.
+
+    "Earlier" is in ``order_cols`` order within ``partition_cols``.  The scan
+    runs in two levels so one partition key holding most rows is still
+    spread over many tasks: a window inside each (key, bucket), and for each
+    bucket the last value carried from earlier buckets of its key, found
+    over one summary row per bucket.  ``bucket`` must not decrease along the
+    order within a key; without one, rows are range-partitioned on
+    (key, order) and the part index is the bucket (checkpointed, as in
+    :func:`sequential_ids`).
+    """
+    parts = list(partition_cols)
+    names = list(values)
+    if bucket is None:
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        b = (df.withColumns({f"_v_{k}": v for k, v in values.items()})
+             .repartitionByRange(n, *parts, *order_cols)
+             .withColumn("_bucket", F.spark_partition_id().cast("long"))
+             .checkpoint())
+    else:
+        b = df.withColumns({f"_v_{k}": v for k, v in values.items()}).withColumn("_bucket", bucket)
+    order = F.struct(*order_cols)
+    summary = b.groupBy(*parts, "_bucket").agg(
+        *[F.max_by(F.col(f"_v_{k}"), F.when(F.col(f"_v_{k}").isNotNull(), order)).alias(f"_s_{k}")
+          for k in names])
+    earlier_buckets = Window.partitionBy(*parts).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*parts, "_bucket", *[
+        F.last(f"_s_{k}", ignorenulls=True).over(earlier_buckets).alias(f"_c_{k}") for k in names])
+    within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    # NULL keys form one partition, as they do in a window, so match them null-safely.
+    carry = carry.select(*[F.col(c).alias(f"_k_{c}") for c in parts], F.col("_bucket").alias("_kb"),
+                         *[f"_c_{k}" for k in names])
+    cond = F.col("_bucket") == F.col("_kb")
+    for c in parts:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    out = b.join(carry, cond).select(
+        *[c for c in b.columns if not c.startswith("_v_") and c != "_bucket"],
+        *[F.coalesce(F.last(f"_v_{k}", ignorenulls=True).over(within), F.col(f"_c_{k}")).alias(k)
+          for k in names])
+    return out

@@ -193,3 +193,25 @@ def test_audit_trail_shapes(spark, sf001):
     assert [r.change_timestamp for r in latest] == sorted((r.change_timestamp for r in latest), reverse=True)
     recent = sq.recent_studio_audit_job(spark, sf001).collect()
     assert all(r.change_timestamp >= dt.datetime(2025, 12, 24) for r in recent)
+
+
+def test_bucketed_look_back_equals_the_single_window(spark, sf001):
+    from atelier.operators import sequential as seq
+
+    t = Tables(spark, sf001)
+    captured = {}
+    original = seq.resolve_patches
+
+    def both(r, key, fields, blocked, order=("request_id",), hot=None):
+        captured["one"] = rows_of_spark(original(r, key, fields, blocked, order, hot=False))
+        captured["two"] = rows_of_spark(original(r, key, fields, blocked, order, hot=True))
+        return original(r, key, fields, blocked, order, hot=False)
+
+    sq.resolve_patches = both
+    try:
+        for order in (sq.REQUEST_ORDER, sq.ARRIVAL_ORDER):
+            sq.apply_booking_requests(t.api_requests, t.bookings, t.payments, t.booking_services, order)
+            assert len(captured["one"]) > 0
+            assert sorted(captured["one"], key=str) == sorted(captured["two"], key=str)
+    finally:
+        sq.resolve_patches = original
