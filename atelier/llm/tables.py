@@ -94,4 +94,4 @@ def shared_file(uri: str, mode: str) -> pa.NativeFile:
     if mode == "rb":
         return store.open_input_file(path)
     store.create_dir(path.rpartition("/")[0], recursive=True)
-    return store.open_output_stream(path)
+    return store.open_output_stream(path, compression=None)
