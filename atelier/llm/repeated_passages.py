@@ -6,9 +6,10 @@ order.  Each part of the fingerprints' range is a task of its own: the blocks' a
 another, each is scanned against the arrays of all earlier blocks, then joins them, and arrays of
 similar size are merged, so that there are never more than a few.
 
-Most suffixes match nothing and are ruled out before: of the short strings in each 50 bytes, the one
-with the least hash stands for them.  Equal bytes have equal stand-ins, and only suffixes whose
-stand-in occurs in another document are indexed.
+Few suffixes need a place of their own.  Of the short strings in each 50 bytes, the one with the least
+hash stands for them, and neighbouring suffixes with the same stand-in form a run.  Equal bytes have
+equal stand-ins, so runs whose stand-in no other document has match nothing.  The others are indexed
+as a whole, and suffix by suffix only where one stand-in has different runs: at the ends of passages.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.tables import arrow_batches, in_order, read_table, scratch_path, shared_file, written
-from atelier.llm.texts import Bytes, Fingerprints, join_texts, mix
+from atelier.llm.texts import Bytes, Fingerprints, distinct, join_texts, mix
 
 MATCH_BYTES = 50
-STAND_IN_BYTES = 18
+STAND_IN_BYTES = 26
 
 SHARD_BYTES = 32 << 20
 BLOCK_BYTES = 3 << 20
@@ -44,8 +45,7 @@ class SuffixLevels:
         """Which of the suffixes, in rising order, match one that was added before."""
         found = np.zeros(len(suffixes), bool)
         for level in self.levels:
-            place = np.minimum(np.searchsorted(level, suffixes), len(level) - 1)
-            found |= level[place] == suffixes
+            found |= among(suffixes, level)
         return found
 
     def add(self, suffixes: np.ndarray) -> None:
@@ -58,103 +58,135 @@ class SuffixLevels:
 
 
 class Block:
-    """The suffixes of a block of documents: which document each starts in, and its stand-in.
+    """The suffixes of a block of documents, in runs that share a stand-in.
 
     ``order`` numbers the documents' ids from 0; documents without an id have no suffixes here.
     """
 
     def __init__(self, ids: pa.Array, texts: pa.Array):
         self.texts: Bytes = join_texts(texts)
-        self.prints = Fingerprints(self.texts.data)
         known = ids.is_valid().to_numpy(zero_copy_only=False)
         values = ids.fill_null(0).to_numpy()
-        self.order = np.cumsum(np.append(False, values[1:] != values[:-1])[: len(values)])
-        counts = np.where(known, np.maximum(np.diff(self.texts.bounds) - MATCH_BYTES, 0), 0)
-        self.document = np.repeat(np.arange(len(counts)), counts)
-        begins = np.cumsum(counts) - counts
-        self.starts = np.arange(len(self.document)) + np.repeat(self.texts.bounds[:-1] - begins, counts)
-        least, width = self.prints.windows(STAND_IN_BYTES), 1
-        while 2 * width <= MATCH_BYTES - STAND_IN_BYTES + 1:
-            least, width = np.minimum(least[:-width], least[width:]), 2 * width
-        rest = MATCH_BYTES - STAND_IN_BYTES + 1 - width
-        least = np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
-        least = least[self.starts]
-        self.heads = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (np.diff(self.document) > 0))[: len(least)])
-        self.run_lengths = np.diff(np.append(self.heads, len(least)))
-        self.run_codes = mix(least[self.heads])
-        self.stand_ins = np.unique(self.run_codes)
-
-    def candidates(self, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Suffixes whose stand-in occurs in another document, and their fingerprints.
+        order = np.cumsum(np.append(False, values[1:] != values[:-1])[: len(values)])
+        lasts = np.where(known, self.texts.bounds[1:] - MATCH_BYTES, -1)
+        least = stand_ins(self.texts.data)
+        opens = np.append(True, least[1:] != least[:-1])[: len(least)]
+        begins, ends = self.texts.bounds[:-1][lasts > self.texts.bounds[:-1]], lasts[lasts > self.texts.bounds[:-1]]
+        opens[begins] = True
+        opens[ends[ends < len(opens)]] = True
+        self.starts = np.flatnonzero(opens)
+        stops = np.append(self.starts[1:], len(least))[: len(self.starts)]
+        document = np.searchsorted(self.texts.bounds, self.starts, side="right") - 1
+        inside = stops <= lasts[document]
+        self.starts, self.stops, self.order = self.starts[inside], stops[inside], order[document[inside]]
+        self.run_codes = mix(least[self.starts])
+        self.stand_ins = distinct(self.run_codes)
+
+    def shared_runs(self, elsewhere: np.ndarray) -> Runs:
+        """The runs whose stand-in another document has.
 
         ``elsewhere`` tells for each of ``stand_ins`` whether other blocks have it.
         """
         place = np.searchsorted(self.stand_ins, self.run_codes)
-        order = self.order[self.document[self.heads]]
-        first, last = np.full(len(self.stand_ins), len(self.order)), np.full(len(self.stand_ins), -1)
-        np.minimum.at(first, place, order)
-        np.maximum.at(last, place, order)
-        chosen = np.flatnonzero(np.repeat((elsewhere | (first < last))[place], self.run_lengths))
-        starts = self.starts[chosen]
-        return chosen, self.prints.of(starts, starts + MATCH_BYTES)
-
-    def repeated(self, chosen: np.ndarray, codes: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """Starts of the suffixes that match one of a document with a smaller id.
-
-        ``earlier`` tells for each distinct fingerprint, in rising order, whether earlier blocks have it.
+        first, last = np.full(len(self.stand_ins), len(self.texts.bounds)), np.full(len(self.stand_ins), -1)
+        np.minimum.at(first, place, self.order)
+        np.maximum.at(last, place, self.order)
+        chosen = ((elsewhere > 0) | (first < last))[place]
+        prints = Fingerprints(self.texts.data)
+        starts, stops = self.starts[chosen], self.stops[chosen]
+        codes = np.stack([self.run_codes[chosen], prints.of(starts, stops + MATCH_BYTES - 1)], axis=1)
+        return Runs(prints, starts, stops, self.order[chosen], codes)
+
+
+def stand_ins(data: np.ndarray, step: int = 1 << 16) -> np.ndarray:
+    """For each start of 50 bytes, the least hash of the short strings in them."""
+    count, found = len(data) - MATCH_BYTES + 1, [np.empty(0, np.uint64)]
+    for start in range(0, count, step):
+        least, width = Fingerprints(data[start : start + step + MATCH_BYTES - 1]).windows(STAND_IN_BYTES), 1
+        strings = MATCH_BYTES - STAND_IN_BYTES + 1
+        while 2 * width <= strings:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        found.append(np.minimum(least[: len(least) - strings + width], least[strings - width :]))
+    return np.concatenate(found)
+
+
+def first_orders(order: np.ndarray, entry: np.ndarray, count: int) -> np.ndarray:
+    first = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(first, entry, order)
+    return first
+
+
+class Runs:
+    """Runs of suffixes, each with the codes of its stand-in and of all its bytes."""
+
+    def __init__(self, prints: Fingerprints, starts: np.ndarray, stops: np.ndarray, order: np.ndarray, codes: np.ndarray):
+        self.prints, self.starts, self.stops, self.order = prints, starts, stops, order
+        ranks = np.lexsort((codes[:, 1], codes[:, 0]))
+        opens = np.append(True, (codes[ranks][1:] != codes[ranks][:-1]).any(axis=1))[: len(ranks)]
+        self.codes = codes[ranks][opens]
+        self.entry = np.empty(len(ranks), np.int64)
+        self.entry[ranks] = np.cumsum(opens) - 1
+
+    def settle(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts of the suffixes in runs that match as a whole, then those that must be looked up.
+
+        The latter come with the order of their documents and their fingerprints.
         """
-        distinct, entry = np.unique(codes, return_inverse=True)
-        order = self.order[self.document[chosen]]
-        first = np.full(len(distinct), len(self.order))
-        np.minimum.at(first, entry, order)
-        return self.starts[chosen[earlier[entry] | (order > first[entry])]]
-
-
-def parts_of(codes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The part of the range of 64-bit codes that each falls in, and the parts' bounds; codes in rising order."""
-    part = ((codes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    present, first = np.unique(part, return_index=True)
-    return present.astype(np.int64), np.append(first, len(codes))
-
-
-def sent(block: int, path: str, codes: np.ndarray, parts: int, kind: type) -> pa.RecordBatch:
-    """One row per part of the range with its codes; a block without codes still has a row."""
-    present, bounds = parts_of(codes, parts)
-    data = [codes[a:b].astype(kind).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-    if not len(present):
-        present, data = np.zeros(1, np.int64), [b""]
-    rows = [pa.array([block] * len(data), pa.int64()), pa.array([path] * len(data)), pa.array(present), pa.array(data, pa.binary())]
+        earlier, varied = (answers & 1 > 0)[self.entry], (answers & 2 > 0)[self.entry]
+        matched = earlier | (self.order > first_orders(self.order, self.entry, len(self.codes))[self.entry])
+        whole, _ = self.suffixes(matched)
+        starts, order = self.suffixes(varied & ~earlier)
+        return whole, starts, order, self.prints.of(starts, starts + MATCH_BYTES)
+
+    def suffixes(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, lengths = self.starts[chosen], (self.stops - self.starts)[chosen]
+        shift = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+        return np.arange(len(shift)) + shift, np.repeat(self.order[chosen], lengths)
+
+
+def sent(block: int, path: str, codes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """One row per part of the range of codes, which rise; a block without codes still has a row."""
+    leading = codes if codes.ndim == 1 else codes[:, 0]
+    high = leading.astype(np.uint64) >> np.uint64(0 if codes.dtype == np.uint32 else 32)
+    present, first = np.unique((high * np.uint64(parts)) >> np.uint64(32), return_index=True)
+    data = [codes[a:b].tobytes() for a, b in zip(first, [*first[1:], len(codes)])]
+    parts_sent, data = (present.astype(np.int64), data) if data else (np.zeros(1, np.int64), [b""])
+    rows = [pa.array([block] * len(data), pa.int64()), pa.array([path] * len(data)), pa.array(parts_sent), pa.array(data, pa.binary())]
     return pa.RecordBatch.from_arrays(rows, ["block", "path", "part", "codes"])
 
 
-def received(flags: list[dict], count: int) -> np.ndarray:
+def received(answers: list[dict]) -> np.ndarray:
     """The answers for a block's codes, put together from the parts of the range."""
-    parts = sorted(flags, key=lambda row: row["part"])
-    bits = [np.unpackbits(np.frombuffer(row["flags"], np.uint8), count=row["count"]) for row in parts]
-    found = np.concatenate([np.empty(0, np.uint8), *bits]).astype(bool)
-    if len(found) != count:
-        raise ValueError("the answers do not fit the block's suffixes")
-    return found
+    return np.frombuffer(b"".join(row["answers"] for row in sorted(answers, key=lambda row: row["part"])), np.uint8)
 
 
 def answer(table: pa.Table, kind: type, ask: Callable[[list[np.ndarray]], list[np.ndarray]]) -> pa.Table:
-    """Answer for the codes of each block, given in the blocks' order."""
+    """Answer for the codes of each block, given in the blocks' order, with a byte for each."""
     table = table.select(["block", "path", "part", "codes"]).sort_by("block")
-    codes = [np.frombuffer(row.as_buffer(), kind) for row in table["codes"]]
-    flags = [np.packbits(found).tobytes() for found in ask(codes)]
-    answers = [pa.array(flags, pa.binary()), pa.array([len(c) for c in codes], pa.int64())]
-    return pa.table([*table.drop(["codes"]).columns, *answers], names=["block", "path", "part", "flags", "count"])
+    answers = [found.astype(np.uint8).tobytes() for found in ask([np.frombuffer(row.as_buffer(), kind) for row in table["codes"]])]
+    return table.drop(["codes"]).append_column("answers", pa.array(answers, pa.binary()))
+
+
+def repeated_values(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return distinct(values[1:][values[1:] == values[:-1]])
+
+
+def among(values: np.ndarray, rising: np.ndarray) -> np.ndarray:
+    """Which values occur in an array in rising order."""
+    if not len(rising):
+        return np.zeros(len(values), bool)
+    return rising[np.minimum(np.searchsorted(rising, values), len(rising) - 1)] == values
 
 
 def in_several(codes: list[np.ndarray]) -> list[np.ndarray]:
     """Which codes occur in more than one block."""
-    distinct, counts = np.unique(np.concatenate(codes), return_counts=True)
-    several = counts > 1
-    return [several[np.searchsorted(distinct, block)] for block in codes]
+    several = repeated_values(np.concatenate(codes))
+    return [among(block, several) for block in codes]
 
 
 def in_earlier(codes: list[np.ndarray]) -> list[np.ndarray]:
-    """Which codes occur in a block before their own."""
+    """Which codes, in rising order, occur in a block before their own."""
     levels, found = SuffixLevels(), []
     for block in codes:
         found.append(levels.seen(block))
@@ -162,6 +194,21 @@ def in_earlier(codes: list[np.ndarray]) -> list[np.ndarray]:
     return found
 
 
+def run_answers(codes: list[np.ndarray]) -> list[np.ndarray]:
+    """For each run, 1 if it occurs in a block before its own, plus 2 if its stand-in has other runs too."""
+    pairs = [block.reshape(-1, 2) for block in codes]
+    ranks = [np.argsort(block[:, 1]) for block in pairs]
+    earlier = in_earlier([block[rank, 1] for block, rank in zip(pairs, ranks)])
+    new = np.concatenate([block[rank, 0][~seen] for block, rank, seen in zip(pairs, ranks, earlier)])
+    several = repeated_values(new)
+    out = []
+    for block, rank, seen in zip(pairs, ranks, earlier):
+        found = 2 * among(block[:, 0], several).astype(np.uint8)
+        found[rank] += seen
+        out.append(found)
+    return out
+
+
 def remove_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str = "text",
                              block_bytes: int = BLOCK_BYTES, part_bytes: int = PART_BYTES) -> DataFrame:
     """Remove every byte covered by a 50-byte string that also starts in a document with a smaller id.
@@ -186,39 +233,50 @@ def remove_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str
             path = f"{folder}/{uuid.uuid4().hex}.parquet"
             with shared_file(path, "wb") as file:
                 pq.write_table(table, file, compression="zstd")
-            yield sent(block, path, Block(*table.columns).stand_ins, few, np.uint32)
+            yield sent(block, path, distinct((Block(*table.columns).stand_ins >> np.uint64(32)).astype(np.uint32)), few)
             block += 1
 
+    def shared_runs(path: str, answers: list[dict]) -> tuple[pa.Table, Block, Runs]:
+        table = read_block(path)
+        block = Block(*table.columns)
+        short = (block.stand_ins >> np.uint64(32)).astype(np.uint32)
+        return table, block, block.shared_runs(received(answers)[np.searchsorted(distinct(short), short)])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, path, shared in block_rows(batches):
+            yield sent(number, path, shared_runs(path, shared)[2].codes, many)
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, path, flags in block_rows(batches):
-            block = Block(*read_block(path).columns)
-            _, codes = block.candidates(received(flags, len(block.stand_ins)))
-            yield sent(number, path, np.unique(codes), many, np.uint64)
+        for number, path, shared, settled in block_rows(batches):
+            codes = shared_runs(path, shared)[2].settle(received(settled))[3]
+            yield sent(number, path, distinct(codes), many)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, path, flags, earlier in block_rows(batches):
-            table = read_block(path)
-            block = Block(*table.columns)
-            chosen, codes = block.candidates(received(flags, len(block.stand_ins)))
-            starts = block.repeated(chosen, codes, received(earlier, len(np.unique(codes))))
-            yield without(table.column(0), block.texts, starts)
+        for _, path, shared, settled, earlier in block_rows(batches):
+            table, block, found = shared_runs(path, shared)
+            whole, starts, order, codes = found.settle(received(settled))
+            entry = np.searchsorted(distinct(codes), codes)
+            answers = received(earlier)
+            single = (answers[entry] > 0) | (order > first_orders(order, entry, len(answers))[entry])
+            yield without(table.column(0), block.texts, np.concatenate([whole, starts[single]]))
 
     sent_schema = "block long, path string, part long, codes binary"
-    flag_schema = "block long, path string, part long, flags binary, count long"
-    stored = written(in_order(rows, "id", size, SHARD_BYTES).mapInArrow(store, sent_schema), "stand-ins")
+    ordered = in_order(rows, "id", size, SHARD_BYTES)
+    stored = written(ordered.mapInArrow(store, sent_schema), "stand-ins")
     blocks = max(1, stored.select("block").distinct().count())
 
-    def per_block(answers: DataFrame, name: str) -> DataFrame:
-        return answers.groupBy("block", "path").agg(F.collect_list(F.struct("part", "flags", "count")).alias(name))
-
-    shared = written(
-        per_block(stored.groupBy("part").applyInArrow(lambda t: answer(t, np.uint32, in_several), flag_schema), "shared"),
-        "shared-stand-ins",
-    )
-    arrays = written(shared.repartition(blocks, "block").mapInArrow(suffixes, sent_schema), "suffixes")
-    earlier = per_block(arrays.groupBy("part").applyInArrow(lambda t: answer(t, np.uint64, in_earlier), flag_schema), "earlier")
-    both = written(shared.join(earlier, ["block", "path"]), "earlier-suffixes")
-    return both.repartition(blocks, "block").mapInArrow(
+    def asked(codes: DataFrame, kind: type, ask: Callable, name: str) -> DataFrame:
+        """The answers for all codes, gathered for each block."""
+        answers = codes.groupBy("part").applyInArrow(
+            lambda table: answer(table, kind, ask), "block long, path string, part long, answers binary"
+        )
+        return answers.groupBy("block", "path").agg(F.collect_list(F.struct("part", "answers")).alias(name))
+
+    known = written(asked(stored, np.uint32, in_several, "shared"), "shared-stand-ins")
+    for find, ask, name in ((runs, run_answers, "settled"), (suffixes, in_earlier, "earlier")):
+        codes = known.repartition(blocks, "block").mapInArrow(find, sent_schema)
+        known = written(known.join(asked(codes, np.uint64, ask, name), ["block", "path"]), name)
+    return known.repartition(blocks, "block").mapInArrow(
         remove, "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     ).withColumnRenamed("id", id)
 

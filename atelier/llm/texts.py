@@ -96,6 +96,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in rising order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 class Fingerprints:
     """64-bit fingerprints of any stretch of a run of bytes, from running sums."""
 
