@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ WINDOW_WORDS = 10
 
 # Words of the corpus in one block of the index, by the bytes of their texts, and bytes of test texts
 # that are looked up together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 TEST_BYTES = 4 << 20
 
 
@@ -195,7 +196,10 @@ def search_index(index: DataFrame, tests: DataFrame, id: str = "item_id", text:
                     ["block", "row", "id", "n_words", "hits", "items"],
                 )
 
-    found = index.crossJoin(groups).mapInArrow(
+    # Each group is small enough for every task to hold, so the index is read once for each and never moved.
+    groups = written(groups, "test-texts")
+    paired = [index.crossJoin(F.broadcast(groups.where(F.col("group") == number))) for number in range(count)]
+    found = reduce(DataFrame.unionAll, paired).mapInArrow(
         search, f"block long, row long, id {id_type}, n_words long, hits array<int>, items array<{item_type}>"
     )
     return (
