@@ -33,7 +33,7 @@ TOLERANCE = 1e-6
 
 # Classes compared with each other in one task.
 BLOCK = 512
-VOCABULARY_BITS = 1 << 17
+VOCABULARY_BITS = 1 << 15
 
 _FLIPS, _FACTORS = np.random.default_rng(3).integers(0, 1 << 32, (2, VALUES), dtype=np.uint32) | np.uint32(1)
 

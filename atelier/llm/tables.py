@@ -35,7 +35,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def arrow_batches(spark: SparkSession, most: str = "16m") -> None:
+def arrow_batches(spark: SparkSession, most: str = "4m") -> None:
     """Bound the bytes of a batch that Spark hands to Python, whatever the length of the texts."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
 

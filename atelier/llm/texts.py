@@ -16,7 +16,10 @@ import pyarrow.compute as pc
 
 # A batch is handled in slices of about this many bytes; the arrays built for one take some
 # forty times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+# Powers for fingerprints are kept for lengths that are multiples of this.
+GRAIN = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -79,7 +82,7 @@ def _word_bytes() -> tuple[np.ndarray, np.ndarray]:
     return inside, values
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     rise, fall = np.full(size, _BASE, np.uint64), np.full(size, _BASE_INVERSE, np.uint64)
     rise[0] = fall[0] = 1
@@ -106,7 +109,7 @@ class Fingerprints:
     """64-bit fingerprints of any stretch of a run of bytes, from running sums."""
 
     def __init__(self, data: np.ndarray, values: np.ndarray | None = None):
-        size = 1 << max(20, int(len(data) + 1).bit_length())
+        size = -(-(len(data) + 1) // GRAIN) * GRAIN
         rise, self._fall = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((_byte_values() if values is None else values)[data] * rise[: len(data)], out=self._sums[1:])

@@ -36,9 +36,9 @@ MAGIC = b"ATELIER1"
 HEADER = struct.Struct("<8s3QQq2Q")
 
 # Text bytes per file, pieces whose ids a task remembers, text bytes encoded at once, and set bits between directory entries.
-FILE_BYTES = 64 << 20
-REMEMBERED = 400_000
-SLICE_BYTES = 6 << 20
+FILE_BYTES = 32 << 20
+REMEMBERED = 300_000
+SLICE_BYTES = 3 << 20
 EVERY = 256
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm.tables import arrow_batches, held_out, labelled_sample, read_table
-from atelier.llm.texts import join_texts, mix, text_slices, words_of
+from atelier.llm.texts import distinct, join_texts, mix, text_slices, words_of
 
 WINDOW_WORDS = 32
 SAMPLE_TEXTS = 8000
@@ -38,11 +38,14 @@ def wide_codes(codes: np.ndarray) -> bytes:
 
 
 def telling_words(texts: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the words found in more toxic, and in more ordinary texts than chance explains."""
+    """Codes of the words found in more toxic, and in more ordinary texts than chance explains.
+
+    ``texts`` hold each text's distinct words.
+    """
     words = np.unique(np.concatenate([np.empty(0, np.uint64), *texts]))
     found = np.zeros((2, len(words)))
     for codes, toxic in zip(texts, classes):
-        found[int(toxic), np.searchsorted(words, np.unique(codes))] += 1
+        found[int(toxic), np.searchsorted(words, codes)] += 1
     sizes = np.array([np.sum(classes == 0), np.sum(classes == 1)], float)
     if not sizes.all() or not len(words):
         return words[:0], words[:0]
@@ -116,10 +119,10 @@ def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
     """
     classes = np.array([label for _, label in sample], float)
     codes = []
-    for part in text_slices(pa.array([text for text, _ in sample], pa.large_string())):
+    for part in text_slices(pa.array([text for text, _ in sample[::2]], pa.large_string())):
         words = words_of(join_texts(part))
-        codes += [words.codes[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-    toxic, ordinary = telling_words(codes[::2], classes[::2])
+        codes += [distinct(words.codes[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:])]
+    toxic, ordinary = telling_words(codes, classes[::2])
     model = ToxicityModel(wide_codes(toxic), wide_codes(ordinary), np.zeros(3))
     rest = pa.array([text for text, _ in sample[1::2]], pa.large_string())
     features = np.vstack([np.empty((0, 2)), *(model.features(part) for part in text_slices(rest))])
