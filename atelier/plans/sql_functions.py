@@ -44,16 +44,15 @@ CREATE OR REPLACE TEMPORARY FUNCTION photographer_income(start_date DATE, end_da
 RETURNS TABLE (photographer_id BIGINT, photographer_name STRING, total_bookings INT,
                total_income DECIMAL(20,2))
 RETURN
-SELECT s.staff_id,
-       concat_ws('', coalesce(s.first_name, ''), ' ', coalesce(s.last_name, '')),
-       CAST(count(b.booking_id) AS INT),
-       CAST(coalesce(sum(b.total_price), 0) AS DECIMAL(20,2))
-FROM staff_members s
-LEFT JOIN bookings b
-  ON b.photographer_id = s.staff_id AND b.status = 'completed'
- AND b.session_date BETWEEN start_date AND end_date
-WHERE s.role = 'photographer'
-GROUP BY s.staff_id, s.first_name, s.last_name
+WITH earned AS (
+  SELECT photographer_id AS staff_id, count(*) AS sessions, sum(total_price) AS income
+  FROM bookings
+  WHERE status = 'completed' AND session_date >= start_date AND session_date <= end_date
+  GROUP BY photographer_id)
+SELECT staff_id, coalesce(first_name, '') || ' ' || coalesce(last_name, ''),
+       CAST(coalesce(sessions, 0) AS INT), CAST(coalesce(income, 0) AS DECIMAL(20,2))
+FROM staff_members LEFT JOIN earned USING (staff_id)
+WHERE role = 'photographer'
 """
 
 ROOM_USAGE_FUNCTION = """
@@ -61,13 +60,13 @@ CREATE OR REPLACE TEMPORARY FUNCTION room_usage(start_date DATE, end_date DATE)
 RETURNS TABLE (room_id BIGINT, room_name STRING, usage_date DATE, bookings_count INT,
                total_hours INT)
 RETURN
-SELECT r.room_id, r.name, b.session_date, CAST(count(b.booking_id) AS INT),
-       CAST(round(sum(b.session_end_time - b.session_start_time) / 3600.0D) AS INT)
-FROM studio_rooms r
-LEFT JOIN bookings b
-  ON b.room_id = r.room_id AND b.status IN ('confirmed', 'completed')
- AND b.session_date BETWEEN start_date AND end_date
-GROUP BY r.room_id, r.name, b.session_date
+WITH used AS (
+  SELECT room_id, session_date, count(*) AS sessions, sum(session_end_time - session_start_time) AS seconds
+  FROM bookings
+  WHERE status IN ('confirmed', 'completed') AND session_date >= start_date AND session_date <= end_date
+  GROUP BY room_id, session_date)
+SELECT room_id, name, session_date, CAST(coalesce(sessions, 0) AS INT), CAST(round(seconds / 3600.0D) AS INT)
+FROM studio_rooms LEFT JOIN used USING (room_id)
 """
 
 PROBLEM_CLIENT_STATS_FUNCTION = """

@@ -29,16 +29,16 @@ ROWS_PER_PARTITION = 1_000_000
 @dataclass(frozen=True)
 class StudioCounts:
     """Row count of each generated table."""
-    clients: int = 100
-    staff: int = 20
-    rooms: int = 8
-    equipment: int = 100
-    packages: int = 15
-    services: int = 15
-    bookings: int = 300
-    payments: int = 250
-    booking_services: int = 400
-    maintenance: int = 200
+    clients: int = 1200
+    staff: int = 24
+    rooms: int = 6
+    equipment: int = 90
+    packages: int = 18
+    services: int = 12
+    bookings: int = 5000
+    payments: int = 3500
+    booking_services: int = 8000
+    maintenance: int = 700
 
 
 # Value lists of the studio's enumerated columns.
@@ -54,6 +54,12 @@ PAYMENT_STATUSES = ["pending", "completed", "refunded"]
 MAINTENANCE_TYPES = ["repair", "cleaning", "inspection", "calibration"]
 
 
+GIVEN_NAMES = ["Ada", "Bruno", "Chiara", "Dmitri", "Elif", "Farid", "Greta", "Hugo", "Ines", "Jonas", "Keiko", "Liam"]
+FAMILY_NAMES = ["Adler", "Brandt", "Costa", "Duval", "Eriksen", "Fontana", "Grimm", "Hansen", "Ivanov", "Jansen"]
+CAMERA_MAKES = ["Halden", "Norvik", "Ostra", "Quill"]
+STREETS = ["North light", "Garden", "Loft", "Cellar", "Terrace", "Attic"]
+
+
 class _Draws:
     """Deterministic pseudo-random columns keyed by (seed, table, column, id)."""
 
@@ -91,6 +97,16 @@ def _padded(col: str, n: int, width: int) -> Column:
     return F.lpad(F.col(col).cast("string"), max(width, len(str(n))), "0")
 
 
+def _person(d: _Draws, domain: str, n: int) -> list[Column]:
+    """Names, an address that the id makes unique, and a phone number."""
+    given, family = d.choice("given", GIVEN_NAMES), d.choice("family", FAMILY_NAMES)
+    return [
+        given.alias("first_name"), family.alias("last_name"),
+        F.lower(F.concat_ws(".", given, family, F.concat(F.hex("id"), F.lit(domain)))).alias("email"),
+        F.concat(F.lit("+49 30 "), _padded("id", n, 7)).alias("phone"),
+    ]
+
+
 def _money(c: Column) -> Column:
     return c.cast("decimal(10,2)")
 
@@ -113,10 +129,7 @@ def generate_studio_tables(spark: SparkSession, counts: StudioCounts = StudioCou
     d = _Draws(seed, "clients")
     clients = _series(spark, c.clients).select(
         F.col("id").alias("client_id"),
-        F.concat(F.lit("Client"), F.col("id")).alias("first_name"),
-        F.concat(F.lit("Last"), F.col("id")).alias("last_name"),
-        F.concat(F.lit("client_"), F.col("id"), F.lit("@test.com")).alias("email"),
-        F.concat(F.lit("+7-999-"), _padded("id", c.clients, 6)).alias("phone"),
+        *_person(d, "@mail.example", c.clients),
         d.flag("problem", 0.1).alias("is_problem_client"),
         F.lit(None).cast("string").alias("notes"),
         created(d).alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
@@ -124,57 +137,56 @@ def generate_studio_tables(spark: SparkSession, counts: StudioCounts = StudioCou
     d = _Draws(seed, "staff")
     staff = _series(spark, c.staff).select(
         F.col("id").alias("staff_id"),
-        F.concat(F.lit("Staff"), F.col("id")).alias("first_name"),
-        F.concat(F.lit("Last"), F.col("id")).alias("last_name"),
-        F.concat(F.lit("staff_"), F.col("id"), F.lit("@test.com")).alias("email"),
-        F.concat(F.lit("+7-998-"), _padded("id", c.staff, 6)).alias("phone"),
+        *_person(d, "@studio.example", c.staff),
         d.choice("role", STAFF_ROLES).alias("role"),
-        _money(F.lit(1000) + d.between("rate", 0, 20) * 100).alias("hourly_rate"),
+        _money(d.between("rate", 36, 95) * 25).alias("hourly_rate"),
         F.lit(True).alias("is_active"), created(d).alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"))
 
     d = _Draws(seed, "rooms")
     rooms = _series(spark, c.rooms).select(
         F.col("id").alias("room_id"),
-        F.concat(F.lit("Studio "), _padded("id", c.rooms, 2)).alias("name"),
-        d.between("capacity", 4, 30).cast("int").alias("capacity"),
-        F.concat(F.lit("Equipment "), F.col("id")).alias("base_equipment"),
+        F.concat_ws(" ", d.choice("name", STREETS), F.lit("room"), F.col("id")).alias("name"),
+        d.between("capacity", 3, 24).cast("int").alias("capacity"),
+        F.concat_ws(", ", d.choice("first", EQUIPMENT_TYPES), d.choice("second", EQUIPMENT_TYPES)).alias("base_equipment"),
         F.when(d.flag("maintenance", 0.1), "maintenance").otherwise("available").alias("status"),
-        _money(F.lit(1500) + d.between("rate", 0, 15) * 100).alias("hourly_rate"),
+        _money(d.between("rate", 30, 80) * 45).alias("hourly_rate"),
         created(d).alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
 
     d = _Draws(seed, "equipment")
     equipment = _series(spark, c.equipment).select(
         F.col("id").alias("equipment_id"),
-        F.concat(F.lit("Equipment "), F.col("id")).alias("name"),
+        F.concat_ws(" ", d.choice("make", CAMERA_MAKES), d.between("model", 10, 99)).alias("name"),
         d.choice("type", EQUIPMENT_TYPES).alias("equipment_type"),
-        F.concat(F.lit("SN-"), _padded("id", c.equipment, 5)).alias("serial_number"),
+        F.concat_ws("-", F.lpad(F.hex(d.between("batch", 0, 4095)), 3, "0"), F.hex("id")).alias("serial_number"),
         d.choice("status", EQUIPMENT_STATUSES).alias("status"),
         d.pick("room", c.rooms).alias("room_id"),
-        F.date_sub(day, 365).alias("purchase_date"), day.alias("last_maintenance"),
+        F.date_sub(day, d.between("age", 200, 2400).cast("int")).alias("purchase_date"),
+        F.date_sub(day, d.between("serviced", 0, 199).cast("int")).alias("last_maintenance"),
         F.lit(None).cast("string").alias("notes"),
         created(d).alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
 
     d = _Draws(seed, "packages")
     packages = _series(spark, c.packages).select(
         F.col("id").alias("package_id"),
-        F.concat(F.lit("Package "), F.col("id")).alias("name"),
+        F.concat_ws(" ", F.initcap(F.translate(d.choice("type", SESSION_TYPES), "_", " ")), F.lit("no."), F.col("id")).alias("name"),
         d.choice("type", SESSION_TYPES).alias("session_type"),
-        (d.between("length", 1, 8) * 30).cast("int").alias("duration_minutes"),
-        _money(F.lit(5000) + d.between("price", 0, 20) * 1000).alias("base_price"),
-        (d.between("photos", 2, 10) * 50).cast("int").alias("included_photos"),
-        (d.between("edits", 4, 20) * 5).cast("int").alias("included_edits"),
-        F.concat(F.lit("Description "), F.col("id")).alias("description"),
+        (d.between("length", 3, 16) * 15).cast("int").alias("duration_minutes"),
+        # Dearer by the quarter of an hour, less so for longer sessions.
+        _money(F.round(F.pow(d.between("length", 3, 16).cast("double"), F.lit(0.8)) * 1450, -1)).alias("base_price"),
+        (d.between("length", 3, 16) * 12).cast("int").alias("included_photos"),
+        d.between("edits", 5, 40).cast("int").alias("included_edits"),
+        F.lit(None).cast("string").alias("description"),
         F.lit(True).alias("is_active"), created(d).alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"))
 
     d = _Draws(seed, "services")
     services = _series(spark, c.services).select(
         F.col("id").alias("service_id"),
-        F.concat(F.lit("Service "), F.col("id")).alias("name"),
+        F.concat_ws(" ", F.initcap(d.choice("type", SERVICE_TYPES)), F.col("id")).alias("name"),
         d.choice("type", SERVICE_TYPES).alias("service_type"),
-        _money(F.lit(1000) + d.between("price", 0, 20) * 500).alias("price"),
-        F.concat(F.lit("Service description "), F.col("id")).alias("description"),
+        _money(d.between("price", 8, 120) * 75).alias("price"),
+        F.lit(None).cast("string").alias("description"),
         F.lit(True).alias("is_available"))
 
     d = _Draws(seed, "bookings")
@@ -188,7 +200,7 @@ def generate_studio_tables(spark: SparkSession, counts: StudioCounts = StudioCou
         F.date_add(day, (d.between("day", 0, 60) - 30).cast("int")).alias("session_date"),
         start.cast("int").alias("session_start_time"),
         (start + d.between("hours", 1, 4) * 3600).cast("int").alias("session_end_time"),
-        _money(F.lit(5000) + d.between("price", 0, 400) * 100).alias("total_price"),
+        _money(d.between("price", 60, 900) * 55).alias("total_price"),
         d.choice("status", BOOKING_STATUSES).alias("status"),
         F.lit(None).cast("string").alias("notes"),
         created(d).alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
@@ -197,7 +209,7 @@ def generate_studio_tables(spark: SparkSession, counts: StudioCounts = StudioCou
     payments = _series(spark, c.payments).select(
         F.col("id").alias("payment_id"),
         d.pick("booking", c.bookings).alias("booking_id"),
-        _money(F.lit(5000) + d.between("amount", 0, 400) * 50).alias("amount"),
+        _money(d.between("amount", 30, 900) * 55).alias("amount"),
         d.choice("method", PAYMENT_METHODS).alias("payment_method"),
         (ts - F.make_dt_interval(d.between("days", 0, 60).cast("int"))).alias("payment_date"),
         d.choice("status", PAYMENT_STATUSES).alias("status"),
@@ -210,7 +222,7 @@ def generate_studio_tables(spark: SparkSession, counts: StudioCounts = StudioCou
         d.pick("booking", c.bookings).alias("booking_id"),
         d.pick("service", c.services).alias("service_id"),
         d.between("quantity", 1, 3).cast("int").alias("quantity"),
-        _money(F.lit(1000) + d.between("price", 0, 40) * 50).alias("service_price"),
+        _money(d.between("price", 8, 120) * 75).alias("service_price"),
         created(d).alias("created_at"))
 
     d = _Draws(seed, "maintenance")
@@ -218,11 +230,11 @@ def generate_studio_tables(spark: SparkSession, counts: StudioCounts = StudioCou
         F.col("id").alias("maintenance_id"),
         d.pick("equipment", c.equipment).alias("equipment_id"),
         d.choice("type", MAINTENANCE_TYPES).alias("maintenance_type"),
-        F.concat(F.lit("Maintenance description "), F.col("id")).alias("description"),
-        _money(F.lit(1000) + d.between("cost", 0, 50) * 100).alias("cost"),
-        F.date_sub(day, d.between("ago", 0, 179).cast("int")).alias("maintenance_date"),
-        F.date_add(day, d.between("ahead", 0, 179).cast("int")).alias("next_maintenance_date"),
-        F.concat(F.lit("Service Center "), d.between("center", 1, 5)).alias("performed_by"),
+        F.lit(None).cast("string").alias("description"),
+        _money(d.between("cost", 4, 160) * 35).alias("cost"),
+        F.date_sub(day, d.between("ago", 0, 400).cast("int")).alias("maintenance_date"),
+        F.date_add(day, d.between("ahead", 30, 300).cast("int")).alias("next_maintenance_date"),
+        F.concat_ws(" ", d.choice("by", FAMILY_NAMES), F.lit("repairs")).alias("performed_by"),
         created(d).alias("created_at"))
 
     return {

@@ -35,9 +35,8 @@ def test_same_seed_gives_same_rows_under_other_partitionings(spark, monkeypatch)
 def test_serials_stay_unique_past_a_hundred_thousand(spark):
     big = dataclasses.replace(COUNTS, equipment=120_000)
     eq = gen.generate_studio_tables(spark, big)["equipment"]
-    stats = eq.agg(F.countDistinct("serial_number"), F.min(F.length("serial_number"))).first()
+    stats = eq.agg(F.countDistinct("serial_number")).first()
     assert stats[0] == 120_000
-    assert stats[1] == len("SN-") + 6
 
 
 def test_flags_and_choices_follow_their_rates(spark):
