@@ -7,44 +7,28 @@ request, wrapped in a struct so that an explicit NULL counts as a value.
 A request is ``unchanged`` when every field it sets already has that value,
 ``updated`` otherwise; ``updated_at`` moves only on ``updated``.
 
-The look-back is a window per row key.  When one row receives more than
-``HOT_KEY_ROWS`` requests it is :func:`atelier.functions.ordinals.last_before`
-instead: a window per (row key, bucket) plus a carry over per-bucket
-summaries, so such a row is spread over many tasks.
+The look-back is :func:`atelier.functions.ordinals.last_before`: a window per
+(row key, bucket) plus a carry over per-bucket summaries, so a row that draws
+most of the requests is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions.ordinals import id_bucket, last_before
 
 
-# A row key with more requests than this is scanned in buckets rather than in one window.
-HOT_KEY_ROWS = 1 << 20
-
-
-def busiest_key_rows(requests: DataFrame, key: str) -> int:
-    """Requests of the busiest key: one grouped count, partial per partition."""
-    return requests.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-
-
-def _look_back(key: str, order: list[str], hot: bool):
-    """The look-back: one window per key, or buckets when a key is hot.
-
-    Only for a hot key does the two-level scan of :func:`last_before` (an
-    extra aggregation and join per use) pay off.
-    """
-    if hot:
-        # Call order has dense ids to bucket on; any other order is range-bucketed.
-        bucket = id_bucket("request_id") if tuple(order) == ("request_id",) else None
-        return lambda df, values: last_before(df, [key], order, values, bucket)
-    before = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return lambda df, values: df.select(
-        "*", *[F.last(v, ignorenulls=True).over(before).alias(k) for k, v in values.items()])
+def _look_back(key: str, order: list[str]):
+    """The last value before each request, in buckets that do not decrease along the order."""
+    if order[0] == "request_id":
+        bucket = id_bucket("request_id")
+    else:
+        bucket = F.datediff(F.col(order[0]).cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return lambda df, values: last_before(df, [key], order, values, bucket)
 
 
 def resolve_patches(
@@ -53,7 +37,6 @@ def resolve_patches(
     fields: Sequence[str],
     blocked: Column,
     order: Sequence[str] = ("request_id",),
-    hot: bool | None = None,
 ) -> DataFrame:
     """Add current values, outcome and images to a per-key patch log.
 
@@ -64,16 +47,12 @@ def resolve_patches(
     touches the row (NULL when none).  Adds ``cur_<f>``, ``outcome``,
     ``cur_updated_at`` and ``after_<f>``.  ``order`` names the columns that
     give the order in which the requests apply (call order by default).
-    ``hot`` says whether some key has more than ``HOT_KEY_ROWS`` requests;
-    when not given, the log is counted to find out.
     """
     r = requests.withColumn("_blocked", blocked)
     applied = F.col("_blocked").isNull()
     patched = {f"_last_{f}": F.when(applied & F.col(f"has_{f}"), F.struct(F.col(f"new_{f}").alias("v")))
                for f in fields}
-    if hot is None:
-        hot = busiest_key_rows(requests, key) > HOT_KEY_ROWS
-    look_back = _look_back(key, list(order), hot)
+    look_back = _look_back(key, list(order))
     r = look_back(r, patched)
     r = r.select("*", *[F.when(F.col(f"_last_{f}").isNull(), F.col(f"init_{f}"))
                         .otherwise(F.col(f"_last_{f}")["v"]).alias(f"cur_{f}") for f in fields]) \

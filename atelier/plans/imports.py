@@ -126,7 +126,9 @@ def _seconds_of_day(c: str) -> Column:
 
 def parse_booking_fields(lines: DataFrame) -> DataFrame:
     """Typed values (NULL when unparsable) next to the raw text of each field."""
-    price = F.round(F.trim(F.col("total_price")).try_cast("decimal(38,10)"), 2)
+    # The third decimal alone decides the rounding; cutting the rest keeps long numbers from rounding twice.
+    digits = F.regexp_replace(F.trim(F.col("total_price")), r"(\.\d{3})\d+", "$1")
+    price = F.round(digits.try_cast("decimal(38,10)"), 2)
     return lines.select(
         "*",
         *[_int_or_null(c).alias(f"{c}_v") for c in BOOKING_IDS],

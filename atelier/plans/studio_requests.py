@@ -29,13 +29,13 @@ from pyspark.sql import types as T
 
 from atelier.functions.columns import BOOKING_STATUSES, PRICE_UPPER, row_image
 from atelier.functions.ordinals import sequential_ids
-from atelier.operators.sequential import (HOT_KEY_ROWS, busiest_key_rows, first_effective_delete,
+from atelier.operators.sequential import (first_effective_delete,
                                           resolve_patches)
 from atelier.sources.requests import BOOKING_ROUTES, CLIENT_ROUTES, body_keys, distinct_requests
 from atelier.sources.tables import SPECS, Tables
 
 BOOKING_FIELDS = ["status", "total_price", "notes"]
-BOOKING_BODY = "status string, total_price decimal(38,10), notes string"
+BOOKING_BODY = "status string, total_price decimal(38,18), notes string"
 CLIENT_FIELDS = ["first_name", "last_name", "email", "phone", "is_problem_client", "notes"]
 CLIENT_BODY = ("first_name string, last_name string, email string, phone string, "
                "is_problem_client boolean, notes string")
@@ -54,16 +54,6 @@ class RequestResult:
     extra: DataFrame | None = None  # dependent table after cascades (booking_services)
 
 
-def _hot_target(requests: DataFrame, routes: tuple[str, ...]) -> bool:
-    """Whether one row is the target of more than ``HOT_KEY_ROWS`` of these requests.
-
-    Counted on the raw log (two columns, replays included), which is enough
-    to choose how the per-row look-back is computed.
-    """
-    log = requests.where(F.col("route").isin(*routes)).select("target_id")
-    return busiest_key_rows(log, "target_id") > HOT_KEY_ROWS
-
-
 def _prefixed(df: DataFrame, key: str, prefix: str = "init_") -> DataFrame:
     return df.select(key, *[F.col(c).alias(prefix + c) for c in df.columns if c != key],
                      F.lit(True).alias("_exists"))
@@ -145,8 +135,7 @@ def apply_booking_requests(requests: DataFrame, bookings: DataFrame, payments: D
         .when(~F.col("body_ok"), "bad_body")
         .when(F.col("_invalid"), "invalid")
     )
-    res = resolve_patches(r, "booking_id", BOOKING_FIELDS, blocked, order,
-                          hot=_hot_target(requests, BOOKING_ROUTES))
+    res = resolve_patches(r, "booking_id", BOOKING_FIELDS, blocked, order)
     columns = SPECS["bookings"].columns
     changes = _changes(res, "bookings", "booking_id", columns, BOOKING_FIELDS)
     outcomes = res.select("request_id", "route", "booking_id", "outcome")
@@ -236,12 +225,11 @@ def apply_client_requests(requests: DataFrame, clients: DataFrame, bookings: Dat
                           order: tuple[str, ...] = REQUEST_ORDER) -> RequestResult:
     spark = requests.sparkSession
     base = _client_requests(requests, clients, bookings, order).checkpoint()
-    hot = _hot_target(requests, CLIENT_ROUTES)
     conflicts = spark.createDataFrame([], T.StructType([T.StructField("request_id", T.LongType())]))
     while True:
         r = base.join(conflicts.withColumn("_dup", F.lit(True)), "request_id", "left")
         blocked = F.coalesce(F.col("_static"), F.when(F.col("_dup").isNotNull(), "duplicate_email"))
-        res = resolve_patches(r, "client_id", CLIENT_FIELDS, blocked, order, hot=hot)
+        res = resolve_patches(r, "client_id", CLIENT_FIELDS, blocked, order)
         found = _email_conflicts(res, clients, order).checkpoint()
         differ = (found.join(conflicts, "request_id", "left_anti").limit(1).count()
                   + conflicts.join(found, "request_id", "left_anti").limit(1).count())

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 BOM = "\ufeff"
 # A comma followed by an even number of double quotes up to the end of the
 # line lies outside any quoted field, so it separates two fields.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# The quantifiers never give back what they took, so the match needs no stack
+# however many quoted fields a line has.
+_FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def split_csv_line(line: str | Column) -> Column:

@@ -53,10 +53,15 @@ def _compacted(spark: SparkSession, out_dir: str, table: str, batch_id: int) ->
 
 
 def _compact(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Keep one change per record: the latest in arrival order (an update's image or a delete)."""
-    both = changes if previous is None else previous.unionByName(changes)
-    latest = Window.partitionBy("record_id").orderBy(F.col("ts").desc(), F.col("request_id").desc())
-    return both.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n")
+    """Keep one change per record: the one applied last (an update's image or a delete).
+
+    A later batch applies after all earlier ones, even where its requests bear an earlier time.
+    """
+    both = changes.withColumn("_batch", F.lit(1))
+    if previous is not None:
+        both = both.unionByName(previous.withColumn("_batch", F.lit(0)))
+    latest = Window.partitionBy("record_id").orderBy(F.col("_batch").desc(), F.col("ts").desc(), F.col("request_id").desc())
+    return both.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1).drop("_n", "_batch")
 
 
 def _current(base: DataFrame, compacted: DataFrame | None, key: str) -> DataFrame:

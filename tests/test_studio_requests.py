@@ -8,6 +8,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from atelier.plans import studio_requests as sq
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from atelier.sources.tables import Tables
 from tests.conftest import assert_same_rows, rows_of_spark, rows_of_sql
 
@@ -195,23 +198,33 @@ def test_audit_trail_shapes(spark, sf001):
     assert all(r.change_timestamp >= dt.datetime(2025, 12, 24) for r in recent)
 
 
-def test_bucketed_look_back_equals_the_single_window(spark, sf001):
+def test_bucketed_look_back_equals_the_single_window(spark, sf001, monkeypatch):
     from atelier.operators import sequential as seq
 
-    t = Tables(spark, sf001)
-    captured = {}
-    original = seq.resolve_patches
-
-    def both(r, key, fields, blocked, order=("request_id",), hot=None):
-        captured["one"] = rows_of_spark(original(r, key, fields, blocked, order, hot=False))
-        captured["two"] = rows_of_spark(original(r, key, fields, blocked, order, hot=True))
-        return original(r, key, fields, blocked, order, hot=False)
+    def single_window(key, order):
+        before = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return lambda df, values: df.select(
+            "*", *[F.last(v, ignorenulls=True).over(before).alias(k) for k, v in values.items()])
 
-    sq.resolve_patches = both
-    try:
-        for order in (sq.REQUEST_ORDER, sq.ARRIVAL_ORDER):
-            sq.apply_booking_requests(t.api_requests, t.bookings, t.payments, t.booking_services, order)
-            assert len(captured["one"]) > 0
-            assert sorted(captured["one"], key=str) == sorted(captured["two"], key=str)
-    finally:
-        sq.resolve_patches = original
+    t = Tables(spark, sf001)
+    for order in (sq.REQUEST_ORDER, sq.ARRIVAL_ORDER):
+        found = []
+        for look_back in (seq._look_back, single_window):
+            with monkeypatch.context() as patch:
+                patch.setattr(seq, "_look_back", look_back)
+                result = sq.apply_booking_requests(t.api_requests, t.bookings, t.payments, t.booking_services, order)
+                found.append(sorted(rows_of_spark(result.outcomes), key=str))
+        assert found[0] and found[0] == found[1]
+
+
+def test_a_booking_price_is_rounded_once(spark, sf001):
+    # Made-up patches: both prices lie just below the half cent.
+    t = Tables(spark, sf001)
+    one = t.bookings.orderBy("booking_id").limit(1).withColumn("total_price", F.lit("1.00").cast("decimal(10,2)"))
+    key = one.first()["booking_id"]
+    bodies = ['{"total_price": 1.00499999999}', '{"total_price": 0.00499999999}']
+    requests = spark.createDataFrame(
+        [(i + 1, "PATCH /bookings", key, body) for i, body in enumerate(bodies)], "request_id long, route string, target_id long, body string"
+    ).withColumn("received_at", F.lit("2025-01-01 00:00:00").cast("timestamp_ntz"))
+    out = sq.apply_booking_requests(requests, one, t.payments.limit(0), t.booking_services.limit(0)).outcomes
+    assert [r.outcome for r in out.orderBy("request_id").collect()] == ["unchanged", "invalid"]
