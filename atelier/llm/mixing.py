@@ -69,8 +69,9 @@ def rake(cells: DataFrame, targets: DataFrame, rounds: int = ROUNDS) -> DataFram
             present = fitted.groupBy(key).agg(F.sum("weight").alias("present"))
             wanted = targets.where(F.col("key") == key).select(F.col("value").alias(key), "wanted")
             factors = present.join(wanted, key).select(key, (F.col("wanted") / F.col("present")).alias("factor"))
-            fitted = fitted.join(factors, key).withColumn("weight", F.col("weight") * F.col("factor")).select(*cells.columns, "weight")
-        fitted = written(fitted, "raked")
+            scaled = fitted.join(factors, key).withColumn("weight", F.col("weight") * F.col("factor"))
+            # The weights are read twice in every step, so a plan over several steps would double with each.
+            fitted = written(scaled.select(*cells.columns, "weight"), "raked")
     return fitted
 
 
