@@ -121,25 +121,25 @@ def day_conflicts(bookings: DataFrame, key: str) -> DataFrame:
     """Overlapping pairs and peak concurrency per (``key``, day), by a start/end sweep."""
     live = bookings.where((F.col("status") != "cancelled")
                           & (F.col("session_end_time") > F.col("session_start_time")))
+    # One row per instant first, so a day has at most 86,400 of them whatever its sessions.
     starts = live.select(key, "session_date", F.col("session_start_time").alias("t"),
-                         F.lit(1).alias("kind"))
+                         F.lit(1).alias("started"), F.lit(0).alias("ended"))
     ends = live.select(key, "session_date", F.col("session_end_time").alias("t"),
-                       F.lit(0).alias("kind"))
-    # Ends sort before starts at the same instant: touching sessions do not overlap.
-    sweep = Window.partitionBy(key, "session_date").orderBy("t", "kind") \
+                       F.lit(0).alias("started"), F.lit(1).alias("ended"))
+    instants = (starts.unionByName(ends).groupBy(key, "session_date", "t")
+                .agg(F.sum("started").alias("started"), F.sum("ended").alias("ended")))
+    # Ends count before starts at the same instant: touching sessions do not overlap.
+    sweep = Window.partitionBy(key, "session_date").orderBy("t") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = starts.unionByName(ends).select(
-        key, "session_date", "kind",
-        F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(sweep).alias("ended"),
-        F.sum(F.when(F.col("kind") == 1, 1).otherwise(-1)).over(sweep).alias("running"),
-    )
+    ev = instants.select(key, "session_date", "started", F.sum("ended").over(sweep).alias("over"),
+                         F.sum(F.col("started") - F.col("ended")).over(sweep).alias("running"))
     per_day = ev.groupBy(key, "session_date").agg(
-        F.sum(F.col("kind")).cast("long").alias("n"),
-        F.sum(F.when(F.col("kind") == 1, F.col("ended"))).cast("long").alias("apart"),
+        F.sum("started").alias("n"),
+        F.sum(F.col("started") * F.col("over")).alias("apart"),
         F.max("running").cast("int").alias("peak"),
     )
     return (per_day.select(key, "session_date",
-                           (F.col("n") * (F.col("n") - 1) / 2 - F.col("apart")).cast("long").alias("pairs"),
+                           F.expr("n * (n - 1) DIV 2 - apart").alias("pairs"),
                            "peak")
             .where(F.col("pairs") > 0))
 

@@ -11,11 +11,14 @@ forced; adaptive execution broadcasts it when its measured size allows.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atelier.sources.tables import read_raw
+
 
 def equipment_with_room(equipment: DataFrame, rooms: DataFrame) -> DataFrame:
     """id, name, equipment_type, status, room for equipment placed in a known room."""
@@ -54,3 +57,48 @@ def equipment_listing(equipment: DataFrame, rooms: DataFrame, maintenance: DataF
     return (placed.join(records.withColumnRenamed("equipment_id", "id"), "id", "left")
             .select("id", "name", "equipment_type", "status", "room",
                     F.coalesce("maintenance_records", F.lit(0)).cast("long").alias("maintenance_records")))
+
+
+def equipment_with_room_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The listing once broken equipment and its maintenance records are removed."""
+    equipment, rooms, log = (read_raw(spark, base_dir, name) for name in ("equipment", "studio_rooms", "maintenance_log"))
+    left = remove_equipment(equipment, log, F.col("status") == "broken")
+    return equipment_listing(left.equipment, rooms, left.maintenance)
+
+
+EQUIPMENT_WITH_ROOM_SQL = """
+SELECT e.equipment_id AS id, e.name, e.equipment_type, e.status, r.name AS room,
+       (SELECT count(*) FROM maintenance_log m WHERE m.equipment_id = e.equipment_id) AS maintenance_records
+FROM equipment e JOIN studio_rooms r ON r.room_id = e.room_id
+WHERE e.status IS DISTINCT FROM 'broken'
+"""
+
+
+def equipment_maintenance_due(equipment: DataFrame, maintenance: DataFrame, rooms: DataFrame, as_of: dt.date) -> DataFrame:
+    """Equipment whose latest maintenance on or before ``as_of`` named a next date that has passed.
+
+    On one day the record with the highest id is the latest.  Equipment outside any known room is kept.
+    """
+    latest = (maintenance.where(F.col("maintenance_date") <= F.lit(as_of)).groupBy("equipment_id")
+              .agg(F.max(F.struct("maintenance_date", "maintenance_id", "next_maintenance_date")).alias("last"))
+              .select("equipment_id", "last.next_maintenance_date").where(F.col("next_maintenance_date") < F.lit(as_of)))
+    return (equipment.join(latest, "equipment_id")
+            .join(rooms.select("room_id", F.col("name").alias("room_name")), "room_id", "left")
+            .select("equipment_id", "name", "equipment_type", "room_id", "room_name", "next_maintenance_date",
+                    F.date_diff(F.lit(as_of), "next_maintenance_date").alias("days_overdue")))
+
+
+EQUIPMENT_MAINTENANCE_DUE_SQL = """
+SELECT e.equipment_id, e.name, e.equipment_type, e.room_id, r.name AS room_name, m.next_maintenance_date,
+       CAST(DATE '2026-01-01' - m.next_maintenance_date AS INTEGER) AS days_overdue
+FROM equipment e
+JOIN (SELECT *, row_number() OVER (PARTITION BY equipment_id ORDER BY maintenance_date DESC, maintenance_id DESC) AS n
+      FROM maintenance_log WHERE maintenance_date <= DATE '2026-01-01') m ON m.equipment_id = e.equipment_id AND m.n = 1
+LEFT JOIN studio_rooms r ON r.room_id = e.room_id
+WHERE m.next_maintenance_date < DATE '2026-01-01'
+"""
+
+
+def equipment_maintenance_due_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    equipment, log, rooms = (read_raw(spark, base_dir, name) for name in ("equipment", "maintenance_log", "studio_rooms"))
+    return equipment_maintenance_due(equipment, log, rooms, dt.date(2026, 1, 1))

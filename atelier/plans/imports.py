@@ -5,8 +5,8 @@ the first rule it breaks.  Checks are column expressions over the bound
 fields plus joins to the parent tables; the only order-dependent rule
 (an e-mail already taken by an earlier accepted line) is resolved with one
 aggregation per e-mail.  New ids continue from the table's highest id in
-(file_name, line_no) order, numbered with bucketed prefix sums so a large
-upload is never funnelled through one task.
+(file_name, line_no) order, numbered over a range partitioning of that order,
+so neither a large upload nor many small ones are funnelled through one task.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ BOOKING_FIELDS = BOOKING_IDS + ["session_date", "session_start_time", "session_e
                                 "total_price", "status", "notes"]
 # Run time stamped on imported rows when the caller gives none.
 DEFAULT_RUN_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
-LINE_BUCKET = 1 << 20
 
 
 @dataclass
@@ -42,14 +41,9 @@ class ImportResult:
     skipped_files: DataFrame  # file_name of uploads that are not .csv
 
 
-def _line_order_bucket() -> Column:
-    return F.struct(F.col("file_name"), F.floor(F.col("line_no") / LINE_BUCKET).cast("long"))
-
-
 def _number_accepted(ok: DataFrame, existing: DataFrame, key: str, id_col: str) -> DataFrame:
     high = existing.agg(F.coalesce(F.max(key), F.lit(0).cast("long"))).scalar()
-    return sequential_ids(ok, ["file_name", "line_no"], _line_order_bucket(), id_col=id_col,
-                          start=high + 1)
+    return sequential_ids(ok, ["file_name", "line_no"], id_col=id_col, start=high + 1)
 
 
 def _finish(checked: DataFrame, numbered: DataFrame, id_col: str) -> DataFrame:

@@ -440,13 +440,13 @@ def most_active_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_library_stats(members, ratings, user_ids: list[int]) -> DataFrame:
     """Collections, lists, ratings and average score for a batch of member ids.
 
-    The id batch is an argument of known size, so it is broadcast and used to
+    The id batch is an argument, usually small enough for Spark to broadcast, and used to
     cut ratings down with a semi join before anything is aggregated.
     """
     spark = members.sparkSession
-    ids = F.broadcast(spark.createDataFrame(
+    ids = spark.createDataFrame(
         [(int(i),) for i in sorted(set(user_ids))],
-        T.StructType([T.StructField("user_id", T.LongType())])))
+        T.StructType([T.StructField("user_id", T.LongType())]))
     per_user = (ratings.join(ids, "user_id", "left_semi").groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("avg_user_score")))
     known = (members.join(ids.withColumnRenamed("user_id", "member_id"), "member_id", "left_semi")

@@ -118,12 +118,12 @@ def cascade_delete_members(members: DataFrame, ratings: DataFrame, member_ids: l
 
     Collections and lists live inside the member row, so dropping the row
     removes them and their items with it; ratings are removed with an anti
-    join against the (broadcast, argument-sized) id list.
+    join against the id list.
     """
     spark = members.sparkSession
-    ids = F.broadcast(spark.createDataFrame(
+    ids = spark.createDataFrame(
         [(int(i),) for i in sorted(set(member_ids))],
-        T.StructType([T.StructField("member_id", T.LongType())])))
+        T.StructType([T.StructField("member_id", T.LongType())]))
     gone = members.join(ids, "member_id", "left_semi")
     colls = collection_entries(gone)
     lsts = list_entries(gone)

@@ -655,13 +655,13 @@ def active_packages_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def lookup_bookings_by_ids(bookings: DataFrame, ids: list[int]) -> DataFrame:
     """Bookings whose id is in ``ids``; each found id once, unknown ids nothing.
 
-    The id list is an argument, so its size is known; it is broadcast to a
-    semi join, which scans bookings once whatever the number of ids.
+    A semi join scans bookings once whatever the number of ids; Spark
+    broadcasts the list when its measured size allows.
     """
     spark = bookings.sparkSession
     wanted = spark.createDataFrame([(int(i),) for i in set(ids)],
                                    T.StructType([T.StructField("booking_id", T.LongType())]))
-    return (bookings.join(F.broadcast(wanted), "booking_id", "left_semi")
+    return (bookings.join(wanted, "booking_id", "left_semi")
             .select("booking_id", "client_id", "status", "session_date"))
 
 
