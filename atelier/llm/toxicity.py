@@ -2,9 +2,11 @@
 
 Every word is written as a 16-byte code, so that a word costs a compressor the same whatever its
 length and one that its dictionary holds is a single match.  One dictionary holds the words telling
-of toxic texts, the other those telling of ordinary texts.  A text is cut into windows of words and
-each window is compressed with both; the differences in length, calibrated on labelled texts that
-took no part in choosing the words, give the probability that the text is toxic.
+of toxic texts, the other those telling of ordinary texts.  There is such a pair for strongly telling
+words and one that also holds the weaker ones, as words of less common languages are.  A text is cut
+into windows of words and each window is compressed with every dictionary; the differences in length
+give the probability that the text is toxic.  They are weighed by cross-fitting: every labelled text
+helps to choose the words, and is measured with words chosen on other texts.
 """
 
 from __future__ import annotations
@@ -24,9 +26,11 @@ WINDOW_WORDS = 32
 SAMPLE_TEXTS = 8000
 TOXIC_FROM = 0.3
 
+FOLDS = 5
+
 # A word is telling when its share of texts differs between the classes by this likelihood ratio
-# statistic (about one word in ten million by chance).
-TELLING = 28.0
+# statistic: strongly (about one word in four billion by chance), or at least weakly (one in ten thousand).
+TELLING = (40.0, 15.0)
 
 
 def wide_codes(codes: np.ndarray) -> bytes:
@@ -37,10 +41,10 @@ def wide_codes(codes: np.ndarray) -> bytes:
     return both.tobytes()
 
 
-def telling_words(texts: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def telling_words(texts: list[np.ndarray], classes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Codes of the words found in more toxic, and in more ordinary texts than chance explains.
 
-    ``texts`` hold each text's distinct words.
+    ``texts`` hold each text's distinct words.  There is a pair for each strength of ``TELLING``.
     """
     words = np.unique(np.concatenate([np.empty(0, np.uint64), *texts]))
     found = np.zeros((2, len(words)))
@@ -48,51 +52,52 @@ def telling_words(texts: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndar
         found[int(toxic), np.searchsorted(words, codes)] += 1
     sizes = np.array([np.sum(classes == 0), np.sum(classes == 1)], float)
     if not sizes.all() or not len(words):
-        return words[:0], words[:0]
+        return [(words[:0], words[:0])] * len(TELLING)
     total = found.sum(0)
     expected = total * (sizes / sizes.sum())[:, None]
     statistic = 2 * np.where(found > 0, found * np.log(np.maximum(found, 1e-9) / expected), 0).sum(0)
     order = np.argsort(total, kind="stable")
-    told = order[statistic[order] >= TELLING]
-    return words[told[found[1, told] > expected[1, told]]], words[told[found[0, told] > expected[0, told]]]
+    chosen = []
+    for least in TELLING:
+        told = order[statistic[order] >= least]
+        chosen.append((words[told[found[1, told] > expected[1, told]]], words[told[found[0, told] > expected[0, told]]]))
+    return chosen
 
 
 @dataclass
 class ToxicityModel:
-    """The two dictionaries and the weights that turn length differences into a probability."""
+    """Pairs of dictionaries (toxic, ordinary) and the weights that turn length differences into a probability."""
 
-    toxic_words: bytes
-    ordinary_words: bytes
+    dictionaries: list[tuple[bytes, bytes]]
     weights: np.ndarray
 
-    def compressors(self) -> list[zstandard.ZstdCompressor]:
-        made = []
-        for content in (self.ordinary_words, self.toxic_words):
-            words = zstandard.ZstdCompressionDict(content or bytes(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            made.append(zstandard.ZstdCompressor(level=1, dict_data=words, write_content_size=False))
-        return made
-
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the most that the toxic dictionary saves in a window, and in all windows."""
-        ordinary, toxic = (made.compress for made in self.compressors())
+        """Per text and pair: the most that the toxic dictionary saves in a window, and in all windows."""
         words = words_of(join_texts(texts))
         data = wide_codes(words.codes)
         step = 16 * WINDOW_WORDS
-        out = np.zeros((len(texts), 2))
-        for i, (start, end) in enumerate(zip(words.bounds[:-1] * 16, words.bounds[1:] * 16)):
-            saved = [
-                len(ordinary(window)) - len(toxic(window))
-                for k in range(int(start), int(end), step)
-                if (window := data[k : min(k + step, end)])
-            ]
-            if saved:
-                out[i] = max(0, max(saved)), sum(saved)
+        out = np.zeros((len(texts), 2 * len(self.dictionaries)))
+        for pair, (toxic_words, ordinary_words) in enumerate(self.dictionaries):
+            toxic, ordinary = compressor(toxic_words).compress, compressor(ordinary_words).compress
+            for i, (start, end) in enumerate(zip(words.bounds[:-1] * 16, words.bounds[1:] * 16)):
+                saved = [
+                    len(ordinary(window)) - len(toxic(window))
+                    for k in range(int(start), int(end), step)
+                    if (window := data[k : min(k + step, end)])
+                ]
+                if saved:
+                    out[i, 2 * pair : 2 * pair + 2] = max(0, max(saved)), sum(saved)
         return np.log1p(np.maximum(out, 0))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(with_ones(self.features(texts)) @ self.weights)
 
 
+def compressor(words: bytes) -> zstandard.ZstdCompressor:
+    held = zstandard.ZstdCompressionDict(words or bytes(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=1, dict_data=held, write_content_size=False)
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -113,20 +118,29 @@ def logistic_weights(features: np.ndarray, classes: np.ndarray, rounds: int = 30
 
 
 def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel:
-    """Choose both dictionaries on every other text of a sample and calibrate on the rest.
+    """Choose the dictionaries on all texts of a sample and weigh them by cross-fitting.
 
     Without texts of both classes, every text gets the same score: the share of toxic ones.
     """
     classes = np.array([label for _, label in sample], float)
+    texts = pa.array([text for text, _ in sample], pa.large_string())
     codes = []
-    for part in text_slices(pa.array([text for text, _ in sample[::2]], pa.large_string())):
+    for part in text_slices(texts):
         words = words_of(join_texts(part))
         codes += [distinct(words.codes[a:b]) for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-    toxic, ordinary = telling_words(codes, classes[::2])
-    model = ToxicityModel(wide_codes(toxic), wide_codes(ordinary), np.zeros(3))
-    rest = pa.array([text for text, _ in sample[1::2]], pa.large_string())
-    features = np.vstack([np.empty((0, 2)), *(model.features(part) for part in text_slices(rest))])
-    model.weights = logistic_weights(features, classes[1::2])
+    fold = np.arange(len(sample)) % FOLDS
+
+    def chosen_on(picked: np.ndarray) -> ToxicityModel:
+        pairs = telling_words([codes[i] for i in np.flatnonzero(picked)], classes[picked])
+        return ToxicityModel([(wide_codes(toxic), wide_codes(ordinary)) for toxic, ordinary in pairs],
+                             np.zeros(2 * len(TELLING) + 1))
+
+    features = np.zeros((len(sample), 2 * len(TELLING)))
+    for k in range(FOLDS):
+        others, own = chosen_on(fold != k), texts.filter(pa.array(fold == k))
+        features[fold == k] = np.vstack([features[:0], *(others.features(part) for part in text_slices(own))])
+    model = chosen_on(np.ones(len(sample), bool))
+    model.weights = logistic_weights(features, classes)
     return model
 
 

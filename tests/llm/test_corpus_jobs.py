@@ -270,3 +270,14 @@ def test_classifiers_learn_made_up_classes(documents, nothing):
         assert found.columns == documents.columns
         assert found.where("score BETWEEN 0 AND 1").count() == documents.count()
         assert add(nothing, fitted).count() == 0
+
+
+def test_toxic_words_of_a_rare_language_are_learnt():
+    rng = random.Random(12)
+    # Made-up insults: one marks toxic texts of the common language, the other the few of a rare one.
+    sample = [(made_up_text(rng, 40) + (" blockhead" if k % 5 == 0 else ""), int(k % 5 == 0)) for k in range(1000)]
+    sample += [("piedra azul camina " * 9 + ("zoquete" if k % 5 == 0 else "siete"), int(k % 5 == 0)) for k in range(50)]
+    rng.shuffle(sample)
+    model = toxicity.fit_toxicity(sample)
+    unseen = ["piedra camina " * 12 + "zoquete", "piedra camina " * 12 + "siete", made_up_text(rng, 50) + " blockhead", made_up_text(rng, 50)]
+    assert list(model.scores(toxicity.pa.array(unseen, toxicity.pa.large_string())) >= toxicity.TOXIC_FROM) == [True, False, True, False]
