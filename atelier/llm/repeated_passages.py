@@ -282,7 +282,7 @@ def remove_repeated_passages(documents: DataFrame, id: str = "doc_id", text: str
 
 
 def blocks_of(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
-    """Consecutive rows with about ``most`` bytes of text; rows that share an id stay together."""
+    """Consecutive rows with about ``most`` bytes of text; rows that share an id stay together, those without one need not."""
     waiting, held = [], 0
     for batch in batches:
         ids = batch.column(0).to_pylist()
@@ -290,7 +290,7 @@ def blocks_of(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table
         start = 0
         for i, value in enumerate(sizes):
             before = ids[i - 1] if i else (waiting[-1].column(0)[-1].as_py() if waiting else ids[i])
-            if held >= most and ids[i] != before:
+            if held >= most and (ids[i] is None or ids[i] != before):
                 yield pa.Table.from_batches([*waiting, batch.slice(start, i - start)]).combine_chunks()
                 waiting, held, start = [], 0, i
             held += len(value.as_buffer())

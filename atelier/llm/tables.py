@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from atelier.session import ensure_checkpoint_dir
 
-# Cells into which ``in_order`` divides the span of a key to find even cuts.
+# Cells into which ``in_order`` divides the span of a key to find even cuts, and at least an overfull cell.
 CELLS = 20_000
+LEAST_CELLS = 64
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -40,31 +41,52 @@ def arrow_batches(spark: SparkSession, most: str = "4m") -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
 
 
-def in_order(df: DataFrame, key: str, size: Column, shard_bytes: int) -> DataFrame:
+def in_order(df: DataFrame, key: str, size: Column, shard_bytes: int, together: bool = True) -> DataFrame:
     """Rows in rising order of an integer key, dealt to partitions of about ``shard_bytes`` each.
 
-    The cuts follow from the rows alone, so the same rows always give the same shards.  Rows without
-    a key come first.  The span of the keys is divided into equal cells and the cuts lie between
-    cells: keys that crowd into one cell share a shard.
+    The span of the keys is divided into equal cells, and overfull cells are divided again until each is
+    small or holds a single key; the cuts lie between cells.  Rows without a key come first, placed by a
+    hash of their values.  So the cuts follow from the rows alone, and the same rows give the same
+    shards.  Only equal rows without a key that exceed a shard are spread at random, and without
+    ``together`` also rows that share a key.
     """
     low, high = df.agg(F.min(key), F.max(key)).first()
-    low, high = (low, high) if low is not None else (0, 0)
-    width = (high - low) // CELLS + 1
-    cell = F.coalesce(
-        F.floor((F.col(key).cast("decimal(20,0)") - F.lit(low)) / F.lit(width)).cast("int"), F.lit(-1)
-    )
-    weights = df.groupBy(cell.alias("cell")).agg(F.sum(size + 1).alias("weight")).orderBy("cell").collect()
+    missing, number = F.col(key).isNull(), F.col("_at").cast("decimal(20,0)")
+    dealt = df.withColumn("_at", F.when(missing, F.xxhash64(*df.columns)).otherwise(F.col(key).cast("long")))
+    dealt = dealt.withColumn("_cell", F.when(missing, 0).otherwise(1))
+    wide, cells, used = [(0, -(1 << 63), (1 << 63) - 1), (1, low or 0, high or 0)], [], 2
+    while wide:
+        parts, spans = max(LEAST_CELLS, CELLS // len(wide)), []
+        for cell, first, last in wide:
+            spans.append((cell, first, (last - first) // parts + 1, used))
+            used += parts
+        table = df.sparkSession.createDataFrame(spans, "_cell int, _low long, _width long, _first int")
+        inner = F.col("_first") + F.floor((number - F.col("_low")) / F.col("_width")).cast("int")
+        dealt = dealt.join(F.broadcast(table), "_cell", "left")
+        weights = dealt.where("_first IS NOT NULL").groupBy(missing.alias("missing"), inner.alias("cell")).agg(
+            F.sum(F.coalesce(size, F.lit(0)) + 1).alias("weight"), F.min("_at").alias("first"), F.max("_at").alias("last")
+        ).collect()
+        dealt = dealt.withColumn("_cell", F.coalesce(inner, "_cell")).drop("_low", "_width", "_first")
+        wide = []
+        for row in weights:
+            if row["weight"] > shard_bytes // 4 and row["first"] < row["last"]:
+                wide.append((row["cell"], row["first"], row["last"]))
+            else:
+                cells.append(row)
     shards, passed = [], 0
-    for row in weights:
-        shards.append(passed // shard_bytes)
-        passed += int(row["weight"] or 1)
-    places = {shard: i for i, shard in enumerate(dict.fromkeys(shards))}
+    for row in sorted(cells, key=lambda row: (not row["missing"], row["first"])):
+        start, passed = passed // shard_bytes, passed + row["weight"]
+        spread = row["first"] == row["last"] and (row["missing"] or not together)
+        shards.append((row["cell"], start, (passed - 1) // shard_bytes - start + 1 if spread else 1))
+    places = {shard: i for i, shard in enumerate(dict.fromkeys(s + i for _, s, count in shards for i in range(count)))}
     table = df.sparkSession.createDataFrame(
-        [(row["cell"], places[shard]) for row, shard in zip(weights, shards)], "_cell int, _shard int"
+        [(cell, places[start], count) for cell, start, count in shards], "_cell int, _shard int, _count int"
     )
-    dealt = df.withColumn("_cell", cell).join(F.broadcast(table), "_cell")
+    any_of = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_count")).cast("int")
+    shard = F.col("_shard") + F.when(F.col("_count") > 1, any_of).otherwise(0)
+    dealt = dealt.join(F.broadcast(table), "_cell").withColumn("_shard", shard)
     dealt = dealt.repartitionById(max(1, len(places)), F.col("_shard"))
-    return dealt.drop("_cell", "_shard").sortWithinPartitions(F.col(key).asc_nulls_first())
+    return dealt.select(*df.columns).sortWithinPartitions(F.col(key).asc_nulls_first())
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> list[tuple[str, int]]:

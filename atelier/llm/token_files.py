@@ -260,7 +260,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, id: str
     """
     arrow_batches(documents.sparkSession)
     rows = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    ordered = in_order(rows, "id", F.coalesce(F.octet_length("text"), F.lit(0)), FILE_BYTES)
+    ordered = in_order(rows, "id", F.coalesce(F.octet_length("text"), F.lit(0)), FILE_BYTES, together=False)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)

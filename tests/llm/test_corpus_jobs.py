@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from atelier.llm import decontamination, mixing, near_duplicates, nearest, quality, repeated_passages
 from atelier.llm import token_counts, token_files, toxicity, web_archive
-from atelier.llm.tables import scratch_path
+from atelier.llm.tables import in_order, scratch_path
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -281,3 +281,27 @@ def test_toxic_words_of_a_rare_language_are_learnt():
     model = toxicity.fit_toxicity(sample)
     unseen = ["piedra camina " * 12 + "zoquete", "piedra camina " * 12 + "siete", made_up_text(rng, 50) + " blockhead", made_up_text(rng, 50)]
     assert list(model.scores(toxicity.pa.array(unseen, toxicity.pa.large_string())) >= toxicity.TOXIC_FROM) == [True, False, True, False]
+
+
+def test_ordered_shards_stay_even_for_any_ids(spark):
+    far = [*range(3000), 10**15]
+    clusters = [base + i for base in (-(1 << 63), 0, 10**12, (1 << 63) - 1000) for i in range(1000)]
+    copies = [None] * 2000 + [7] * 2000
+    for ids, text, together, most in ((far, "x{}", True, 300), (clusters, "x{}", True, 300), ([None] * 3000, "x{}", True, 400), (copies, "same", False, 500), (copies, "same", True, 2000)):
+        rows = [(i, text.format(k)) for k, i in enumerate(ids)]
+        table = spark.createDataFrame(rows, "id long, text string").repartition(5)
+        dealt = in_order(table, "id", F.lit(9), 2000, together).withColumn("shard", F.spark_partition_id()).collect()
+        assert sorted((r.id is not None, r.id or 0, r.text) for r in dealt) == sorted((i is not None, i or 0, t) for i, t in rows)
+        found = [(r.id is not None, r.id or 0) for r in sorted(dealt, key=lambda r: r.shard)]
+        assert found == sorted(found)
+        sizes = np.bincount([r.shard for r in dealt])
+        assert sizes.min() > 0 and sizes.max() <= most
+        if together:
+            assert len({(r.id, r.shard) for r in dealt if r.id is not None}) == len({r.id for r in dealt if r.id is not None})
+
+
+def test_blocks_of_rows_without_an_id_are_bounded():
+    pa = repeated_passages.pa
+    batch = pa.RecordBatch.from_arrays([pa.array([None] * 40 + [1] * 10 + [2], pa.int64()), pa.array([b"a" * 10] * 51)], ["id", "text"])
+    blocks = list(repeated_passages.blocks_of(iter([batch, batch]), 100))
+    assert sum(block.num_rows for block in blocks) == 102 and max(block.num_rows for block in blocks) <= 20
