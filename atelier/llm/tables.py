@@ -89,6 +89,17 @@ def in_order(df: DataFrame, key: str, size: Column, shard_bytes: int, together:
     return dealt.select(*df.columns).sortWithinPartitions(F.col(key).asc_nulls_first())
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, copies: str, large: int = 20_000) -> DataFrame:
+    """Each row with the columns of its group, which ``groups`` holds once, with its number of rows.
+
+    The groups of more than ``large`` rows go to every task, so that no key fills one task; there can
+    be only one of them for that many rows.
+    """
+    few = F.broadcast(groups.where(F.col(copies) > large))
+    rest = rows.join(few.select(key), key, "left_anti").join(groups.where(F.col(copies) <= large), key)
+    return rows.join(few, key).unionByName(rest)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> list[tuple[str, int]]:
     """At most ``most`` labelled texts, picked by a hash of their id, for fitting a classifier.
 

@@ -6,6 +6,7 @@ it can reach over the end of a text.  A null text has no bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,6 +22,8 @@ SLICE_BYTES = 1 << 20
 # Powers for fingerprints are kept for lengths that are multiples of this.
 GRAIN = 1 << 20
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -65,6 +68,16 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts.slice(start, count) for start, count in slice_bounds(texts, most))
 
 
+def word_runs(text: bytes, most: int = 4 * SLICE_BYTES) -> Iterator[list[bytes]]:
+    """The words between white space, in lists from stretches of about ``most`` bytes."""
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + most)
+        stop = space.start() if space else len(text)
+        yield text[start:stop].split()
+        start = stop
+
+
 @lru_cache(maxsize=1)
 def _byte_values() -> np.ndarray:
     return np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
