@@ -23,6 +23,7 @@ SLICE_BYTES = 1 << 20
 GRAIN = 1 << 20
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
+_WORD = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -78,6 +79,19 @@ def word_runs(text: bytes, most: int = 4 * SLICE_BYTES) -> Iterator[list[bytes]]
         start = stop
 
 
+def stretches(text: bytes, most: int, words: int) -> Iterator[tuple[bytes, int]]:
+    """Parts of a long text cut at white space, each with its own length and the next ``words`` words after it."""
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + most)
+        stop = after = space.start() if space else len(text)
+        for _ in range(words):
+            word = _WORD.match(text, after)
+            after = word.end() if word else len(text)
+        yield text[start:after], stop - start
+        start = stop
+
+
 @lru_cache(maxsize=1)
 def _byte_values() -> np.ndarray:
     return np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
