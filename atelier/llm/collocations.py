@@ -33,7 +33,7 @@ SCALE = 2_000_000
 
 # Marks of a filter, as a power of two: 8 MB.
 MARK_BITS = 26
-SLICE = 8 << 20
+SLICE = 4 << 20
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, MOST_WORDS, dtype=np.uint64) | np.uint64(1)
 _SPACES, _BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -65,7 +65,7 @@ class Pieces:
         self.words = words.dictionary
         self.ids = words.indices.to_numpy().astype(np.int64)
         self.codes = word_codes(self.words.to_pylist(), lang)[self.ids]
-        self.piece = np.cumsum(BREAKS[data], dtype=np.int32)[starts]
+        self.piece = np.searchsorted(np.flatnonzero(BREAKS[data]), starts)
         # Phrases that begin further on belong to the next stretch of a long text.
         self.own = len(starts) if own is None else int(np.searchsorted(starts, own))
 
@@ -236,7 +236,7 @@ def collocations(documents: DataFrame, lang: str = "lang", text: str = "text", w
     Equal scores go by count, then by text.  A missing language is ``und``, a missing text is empty, repeated
     rows count each time, and ``n`` is the number of words of the language.  Other columns are not read.
     """
-    arrow_batches(documents.sparkSession, "12m")
+    arrow_batches(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     words = written(count_phrases(texts, lambda pieces: {1: np.arange(len(pieces.ids))}, total=True), "words")
     common = marks_of(words.where("length = 1"), 1)
