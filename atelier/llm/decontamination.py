@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
+from pyarrow.dataset import dataset
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from atelier.llm.tables import arrow_batches, read_table, written
+from atelier.llm.tables import arrow_batches, read_table, scratch_path, written
 from atelier.llm.texts import join_texts, slice_bounds, words_of
 
 WINDOW_WORDS = 10
@@ -93,8 +95,8 @@ class Block:
     def postings(self, entry: int) -> np.ndarray:
         return self.positions[self.bounds[entry] : self.bounds[entry + 1]].astype(np.int64)
 
-    def find(self, entries: np.ndarray, slack: int = 0) -> np.ndarray:
-        """Where the phrase of these words starts.
+    def find(self, entries: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Where the phrase of these words starts, and the number of the document it stands in.
 
         With ``slack``, each word may stand up to so many places off, within the document; the start
         is then the one that the rarest word suggests.
@@ -102,17 +104,17 @@ class Block:
         sizes = self.bounds[entries + 1] - self.bounds[entries]
         order = np.argsort(sizes, kind="stable")
         rarest = self.postings(entries[order[0]])
-        document = np.searchsorted(self.starts, rarest, side="right")
-        starts, lowest, highest = rarest - order[0], self.starts[document - 1], self.starts[document] - 2
+        document = np.searchsorted(self.starts, rarest, side="right") - 1
+        starts = rarest - order[0]
         for offset in order[1:]:
             places = self.postings(entries[offset])
-            low = np.maximum(starts + offset - slack, lowest)
-            high = np.minimum(starts + offset + slack, highest)
+            low = np.maximum(starts + offset - slack, self.starts[document])
+            high = np.minimum(starts + offset + slack, self.starts[document + 1] - 2)
             found = np.searchsorted(places, high, side="right") > np.searchsorted(places, low)
-            starts, lowest, highest = starts[found], lowest[found], highest[found]
+            starts, document = starts[found], document[found]
             if not len(starts):
                 break
-        return starts
+        return starts, document
 
 
 @dataclass
@@ -134,26 +136,37 @@ def phrases_of(ids: list, texts: list[str | None], width: int) -> Phrases:
     return Phrases([np.frombuffer(w, np.uint64) for w in owners], [sorted(o) for o in owners.values()], ids)
 
 
-def search_block(block: Block, phrases: Phrases, slack: int = 0) -> tuple[list[list[int]], list[list]]:
-    """Per document of the block: the places of its words inside matches, and the items matched."""
-    documents = len(block.counts)
-    hits: list[list[np.ndarray]] = [[] for _ in range(documents)]
-    items: list[set[int]] = [set() for _ in range(documents)]
-    sizes = np.array([len(w) for w in phrases.windows])
-    if len(sizes):
-        entries = block.entries(np.concatenate(phrases.windows))
+class Matches:
+    """What the documents of one block share with the test texts seen so far."""
+
+    def __init__(self, block: Block):
+        self.block = block
+        self.hits: list[list[np.ndarray]] = [[] for _ in block.counts]
+        self.items: list[set] = [set() for _ in block.counts]
+
+    def add(self, phrases: Phrases, slack: int = 0) -> None:
+        """Look up every phrase; one with a word that the block lacks ends there."""
+        sizes = np.array([len(w) for w in phrases.windows])
+        if not len(sizes):
+            return
+        entries = self.block.entries(np.concatenate(phrases.windows))
         first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         for k in np.flatnonzero(np.minimum.reduceat(entries, first) >= 0):
-            starts = block.find(entries[first[k] : first[k] + sizes[k]], slack)
-            for start in starts:
-                doc = int(np.searchsorted(block.starts, max(start, 0) + slack, side="right")) - 1
-                low, high = max(start - slack, block.starts[doc]), min(start + sizes[k] + slack, block.starts[doc + 1] - 1)
-                hits[doc].append(np.arange(low, high) - block.starts[doc])
-                items[doc].update(phrases.owners[k])
-    return (
-        [np.unique(np.concatenate(h)).tolist() if h else [] for h in hits],
-        [[phrases.items[i] for i in sorted(found)] for found in items],
-    )
+            for start, doc in zip(*self.block.find(entries[first[k] : first[k] + sizes[k]], slack), strict=True):
+                begin, end = self.block.starts[doc], self.block.starts[doc + 1] - 1
+                self.hits[doc].append(np.arange(max(start - slack, begin), min(start + sizes[k] + slack, end)))
+                self.items[doc].update(phrases.items[i] for i in phrases.owners[k])
+
+    def hit_counts(self) -> list[int]:
+        return [len(np.unique(np.concatenate(places))) if places else 0 for places in self.hits]
+
+
+def stored_phrases(folder: str, width: int) -> Iterator[Phrases]:
+    """The phrases of each group of test texts in a shared folder, one group in memory at a time."""
+    store, path = fs.FileSystem.from_uri(folder)
+    for batch in dataset(path, filesystem=store, format="parquet").to_batches(batch_size=1, batch_readahead=0, fragment_readahead=0):
+        for group in batch.to_pylist():
+            yield phrases_of(group["items"], group["texts"], width)
 
 
 def search_index(index: DataFrame, tests: DataFrame, id: str = "item_id", text: str = "text",
@@ -161,56 +174,45 @@ def search_index(index: DataFrame, tests: DataFrame, id: str = "item_id", text:
     """Search an index for every window of ``width`` consecutive words of the test texts.
 
     Returns for each indexed row its ``id``, ``n_words``, the number of words inside matches
-    (``n_hit``) and the ids of the items matched (``items``, distinct, in the order of their text).
-    With ``slack`` a match may have each word up to so many places off (a proximity match).  Items
-    without an id or without words match nothing.  Test texts are looked up in groups of
-    ``TEST_BYTES``, whatever their number.
+    (``n_hit``) and the ids of the items matched (``items``, distinct, in rising order).  With
+    ``slack`` a match may have each word up to so many places off (a proximity match).  Items without
+    an id are searched for like others but not listed; items without words match nothing.
+
+    The test texts are kept in a shared folder in groups of about ``TEST_BYTES``.  A task reads its part
+    of the index once and takes the groups in turn, so neither side is copied or held whole.
     """
-    spark = index.sparkSession
-    arrow_batches(spark)
-    known = tests.select(F.col(id).alias("item"), F.col(text).alias("words")).where("item IS NOT NULL AND words IS NOT NULL")
+    arrow_batches(index.sparkSession)
+    known = tests.select(F.col(id).alias("item"), F.col(text).alias("words")).where("words IS NOT NULL")
     count = int((known.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // TEST_BYTES) + 1
-    groups = known.groupBy(F.pmod(F.xxhash64("item", "words"), F.lit(count)).alias("id")).agg(
-        F.collect_list("item").alias("item_ids"), F.collect_list("words").alias("item_texts")
-    )
-    groups = spark.range(count).join(groups, "id", "left").withColumnRenamed("id", "group")
-    id_type = index.schema["ids"].dataType.elementType.simpleString()
-    item_type = known.schema["item"].dataType.simpleString()
+    entry = F.struct("item", "words")
+    groups = known.groupBy(F.pmod(F.xxhash64("item", "words"), F.lit(count)).alias("id")).agg(F.collect_list(entry).alias("all"))
+    folder = scratch_path(index.sparkSession, "test-texts")
+    groups.select(F.col("all.item").alias("items"), F.col("all.words").alias("texts")).write.option("parquet.block.size", TEST_BYTES).parquet(folder)
+    kind_of_item = to_arrow_type(known.schema["item"].dataType)
+    id_type, item_type = index.schema["ids"].dataType.elementType.simpleString(), known.schema["item"].dataType.simpleString()
+    only: list[Phrases] = []
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready: dict[int, Phrases] = {}
         for batch in batches:
-            for row in range(batch.num_rows):
-                name, ids, *parts, group, item_ids, item_texts = (column[row] for column in batch.columns)
-                if group.as_py() not in ready:
-                    ready = {group.as_py(): phrases_of(item_ids.as_py() or [], item_texts.as_py() or [], width)}
-                kinds = (np.uint32, np.uint64, np.int32, np.uint32)
-                block = Block(*(np.frombuffer(part.as_buffer(), kind) for part, kind in zip(parts, kinds)))
-                hits, items = search_block(block, ready[group.as_py()], slack)
+            kinds = (np.uint32, np.uint64, np.int32, np.uint32)
+            rows = [[column[row] for column in batch.columns[1:]] for row in range(batch.num_rows)]
+            found = [Matches(Block(*(np.frombuffer(part.as_buffer(), kind) for part, kind in zip(parts, kinds, strict=True)))) for _, *parts in rows]
+            if count == 1 and not only:
+                only.extend(stored_phrases(folder, width))
+            for phrases in only if count == 1 else stored_phrases(folder, width):
+                for matches in found:
+                    matches.add(phrases, slack)
+            for (ids, *_), matches in zip(rows, found, strict=True):
+                items = [sorted(item for item in listed if item is not None) for listed in matches.items]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([name.as_py()] * len(hits), pa.int64()), pa.array(np.arange(len(hits))), ids.values,
-                        pa.array(block.counts.astype(np.int64)), pa.array(hits, pa.list_(pa.int32())),
-                        pa.array(items, item_ids.type),
+                        ids.values, pa.array(matches.block.counts.astype(np.int64)), pa.array(matches.hit_counts(), pa.int64()),
+                        pa.array(items, pa.list_(kind_of_item)),
                     ],
-                    ["block", "row", "id", "n_words", "hits", "items"],
+                    ["id", "n_words", "n_hit", "items"],
                 )
 
-    # Each group is small enough for every task to hold, so the index is read once for each and never moved.
-    groups = written(groups, "test-texts")
-    paired = [index.crossJoin(F.broadcast(groups.where(F.col("group") == number))) for number in range(count)]
-    found = reduce(DataFrame.unionAll, paired).mapInArrow(
-        search, f"block long, row long, id {id_type}, n_words long, hits array<int>, items array<{item_type}>"
-    )
-    return (
-        found.groupBy("block", "row")
-        .agg(
-            F.first("id").alias("id"), F.first("n_words").alias("n_words"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("hits")))).cast("long").alias("n_hit"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
-        .drop("block", "row")
-    )
+    return index.mapInArrow(search, f"id {id_type}, n_words long, n_hit long, items array<{item_type}>")
 
 
 def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -112,21 +112,23 @@ def test_suffix_levels_grow_geometrically():
     assert len(levels.levels) < 10
 
 
-def test_benchmark_matches_equal_a_scan(spark, documents, texts, nothing):
+@pytest.mark.parametrize("most", [700, 4 << 20])
+def test_benchmark_matches_equal_a_scan(spark, documents, texts, nothing, most, monkeypatch):
     items = [(1, texts[0][1][20:200]), (2, texts[4][1]), (3, "word"), (4, None), (5, ""), (10, texts[3][1]), (None, texts[1][1]), (3, "word")]
     tests = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontamination, "TEST_BYTES", most)
     index = decontamination.build_index(documents)
     found = [(r.id, r.n_words, r.n_hit, tuple(r["items"])) for r in decontamination.search_index(index, tests).collect()]
     expected = []
     for i, text in texts:
         w, hit, matched = words(text), set(), set()
         for item, test in items:
-            t = words(test) if item is not None else []
+            t = words(test)
             for window in [t[k : k + 10] for k in range(max(1, len(t) - 9))] if t else []:
                 for k in range(len(w) - len(window) + 1):
                     if w[k : k + len(window)] == window:
                         hit.update(range(k, k + len(window)))
-                        matched.add(item)
+                        matched |= {item} - {None}
         expected.append((i, len(w), len(hit), tuple(sorted(matched))))
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert decontamination.search_index(decontamination.build_index(nothing), tests).count() == 0
@@ -141,6 +143,13 @@ def test_proximity_matches_allow_moved_words(spark):
     assert hits == {0: [], 1: [1]}
 
 
+def test_short_items_at_the_end_of_a_text_match_there(spark):
+    documents = spark.createDataFrame([(1, "a b c"), (2, "d c")], "doc_id long, text string").coalesce(1)
+    tests = spark.createDataFrame([("x", "c")], "item_id string, text string")
+    found = decontamination.search_index(decontamination.build_index(documents), tests, slack=2)
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 3, ["x"]), (2, 2, 2, ["x"])]
+
+
 def test_token_files_round_trip(spark, documents, texts, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
