@@ -1,4 +1,4 @@
-"""Generic row insertion: defaults, checks, new ids, and table reloads.
+"""Generic row insertion and updates: defaults, checks, new ids, assignments, and table reloads.
 
 Tables are immutable DataFrames, so an insert returns the new table plus the
 accepted rows (with their ids and defaults) and the rejected rows with the
@@ -108,3 +108,27 @@ def reload_table(df: DataFrame, path: str, id_col: str, order: Sequence[str | Co
     renumbered = assign_ids(df, id_col, 0, order).select(*df.columns)
     renumbered.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@dataclass
+class UpdateResult:
+    table: DataFrame    # the table with the assignments made
+    changes: DataFrame  # one row per matched row, with its images before and after
+
+
+def update_where(rows: DataFrame, schema: T.StructType, key: str, name: str, matched: Column,
+                 assignments: dict[str, Column], as_of: dt.datetime) -> UpdateResult:
+    """Set columns of the rows that match, all from the values before the update.
+
+    ``rows`` is the table, possibly with more columns that the condition and the assigned values
+    use; ``schema`` lists the table's own.  A condition that is NULL does not match.  Changes carry
+    the table's ``name`` and are at ``as_of``.
+    """
+    hit = F.coalesce(matched, F.lit(False))
+    values = {f.name: assignments[f.name].cast(f.dataType) if f.name in assignments else F.col(f.name) for f in schema}
+    table = rows.select(*[F.when(hit, v).otherwise(F.col(c)).alias(c) if c in assignments else v for c, v in values.items()])
+    changes = rows.where(hit).select(
+        F.lit(None).cast("long").alias("request_id"), F.lit(as_of).cast("timestamp_ntz").alias("ts"), F.lit(name).alias("table_name"),
+        F.lit("UPDATE").alias("op"), F.col(key).alias("record_id"), F.struct(*schema.names).alias("before"),
+        F.struct(*[v.alias(c) for c, v in values.items()]).alias("after"))
+    return UpdateResult(table, changes)

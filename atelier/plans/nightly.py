@@ -27,7 +27,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ from atelier.plans import imports as im
 from atelier.plans import studio_reports as sr
 from atelier.plans import studio_requests as sq
 from atelier.session import scratch_dir
+from atelier.sources.stored import stored
 from atelier.sources.tables import SPECS, Tables
 
 STEPS = ["import_clients", "import_bookings", "apply_bookings", "apply_clients", "audit", "reports"]
@@ -137,10 +137,8 @@ class _Run:
 
 def ledger(spark: SparkSession, run_dir: str) -> DataFrame:
     """Finished steps of a run (empty before the first one finishes)."""
-    try:
-        return spark.read.parquet(f"{run_dir.rstrip('/')}/_ledger")
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    steps = stored(spark, f"{run_dir.rstrip('/')}/_ledger")
+    return spark.createDataFrame([], LEDGER_SCHEMA) if steps is None else steps
 
 
 def run_nightly(spark: SparkSession, base_dir: str, run_dir: str,

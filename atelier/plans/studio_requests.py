@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from atelier.functions.columns import BOOKING_STATUSES, PRICE_UPPER, row_image
 from atelier.functions.ordinals import sequential_ids
+from atelier.operators.mutations import update_where
 from atelier.operators.sequential import (first_effective_delete,
                                           resolve_patches)
 from atelier.sources.requests import BOOKING_ROUTES, CLIENT_ROUTES, body_keys, distinct_requests
@@ -256,22 +257,13 @@ def bulk_status_update(bookings: DataFrame, from_status: str, to_status: str,
                        before: dt.date, as_of: dt.datetime) -> RequestResult:
     """Move bookings of one status with sessions before a date to another status."""
     matched = (F.col("status") == from_status) & (F.col("session_date") < F.lit(before))
-    columns = SPECS["bookings"].columns
-    ts = F.lit(as_of).cast("timestamp_ntz")
-    flagged = bookings.select(*columns, F.coalesce(matched, F.lit(False)).alias("matched"))
-    table = flagged.select(*[
-        F.when(F.col("matched"), F.lit(to_status)).otherwise(F.col(c)).alias(c) if c == "status" else
-        F.when(F.col("matched"), ts).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
-        for c in columns], "matched")
-    before_img = F.struct(*[F.col(c) for c in columns])
-    after_img = F.struct(*[F.lit(to_status).alias(c) if c == "status" else
-                           ts.alias(c) if c == "updated_at" else F.col(c) for c in columns])
-    changes = flagged.where("matched").select(
-        F.lit(None).cast("long").alias("request_id"), ts.alias("ts"), F.lit("bookings").alias("table_name"),
-        F.lit("UPDATE").alias("op"), F.col("booking_id").alias("record_id"),
-        before_img.alias("before"), after_img.alias("after"))
-    outcomes = table.select("booking_id", "status", "updated_at", "matched")
-    return RequestResult(outcomes, changes, table.drop("matched"))
+    flagged = bookings.withColumn("matched", F.coalesce(matched, F.lit(False)))
+    columns = SPECS["bookings"].schema
+    updated = update_where(flagged, T.StructType([*columns, T.StructField("matched", T.BooleanType())]), "booking_id", "bookings",
+                           F.col("matched"), {"status": F.lit(to_status), "updated_at": F.lit(as_of)}, as_of)
+    changes = updated.changes.withColumns({image: F.col(image).dropFields("matched") for image in ("before", "after")})
+    outcomes = updated.table.select("booking_id", "status", "updated_at", "matched")
+    return RequestResult(outcomes, changes, updated.table.drop("matched"))
 
 
 def bulk_status_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,8 +286,9 @@ FROM bookings
 
 
 def audited(changes: DataFrame) -> DataFrame:
-    """Keep the audited operations: all booking changes, client updates."""
+    """Keep the audited operations: all booking changes, client updates, new payments."""
     return changes.where((F.col("table_name") == "bookings")
+                         | ((F.col("table_name") == "payments") & (F.col("op") == "INSERT"))
                          | ((F.col("table_name") == "clients") & (F.col("op") == "UPDATE")))
 
 

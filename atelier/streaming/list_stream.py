@@ -13,13 +13,13 @@ files again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.plans import list_requests as lq
 from atelier.session import scratch_dir
 from atelier.sources.requests import LIST_ROUTES
+from atelier.sources.stored import stored
 from atelier.sources.tables import Tables, table_path
 from atelier.streaming.rating_stream import single_file_glob, stream_source
 
@@ -27,11 +27,8 @@ OUTCOME_COLUMNS = ["request_id", "list_id", "content_id", "outcome", "position"]
 
 
 def _added_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        return (spark.read.parquet(f"{out_dir}/added").where(F.col("batch_id") < batch_id)
-                .drop("batch_id"))
-    except AnalysisException:
-        return None
+    added = stored(spark, f"{out_dir}/added")
+    return None if added is None else added.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def _batch_writer(members: DataFrame, content: DataFrame, out_dir: str):

@@ -34,6 +34,7 @@ from atelier.functions.ordinals import sequential_ids
 from atelier.plans.rating_requests import KEY, _static_outcome, initial_ratings
 from atelier.session import scratch_dir
 from atelier.sources.requests import RATING_ROUTES, body_keys
+from atelier.sources.stored import stored
 from atelier.sources.tables import SPECS, Tables, read_raw, table_path
 
 CHANGE_SCHEMA = T.StructType([
@@ -114,11 +115,8 @@ def _write_batch(out_dir: str):
         spark = batch.sparkSession
         batch = batch.persist()
         n = batch.count()
-        try:
-            earlier = (spark.read.parquet(f"{out_dir}/batch_counts")
-                       .where(F.col("batch_id") < batch_id).agg(F.sum("n")).first()[0] or 0)
-        except Exception:
-            earlier = 0
+        counts = stored(spark, f"{out_dir}/batch_counts")
+        earlier = 0 if counts is None else counts.where(F.col("batch_id") < batch_id).agg(F.sum("n")).first()[0] or 0
         batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
         audit = sequential_ids(batch, ["received_at", "request_id"], id_col="audit_id", start=earlier + 1)
         (audit.select(*AUDIT_COLUMNS[:-1], F.col("received_at").alias("action_at"), "request_id")
@@ -169,12 +167,10 @@ def run_count_stream(spark: SparkSession, out_dir: str) -> None:
 
 def rating_counts_table(spark: SparkSession, out_dir: str, content: DataFrame) -> DataFrame:
     """Stored counters plus the latest streamed delta of each item."""
-    try:
-        updates = spark.read.parquet(f"{out_dir}/counts")
-        latest = (updates.groupBy("content_id")
-                  .agg(F.max_by("delta", "batch_id").alias("delta")))
-    except Exception:
-        latest = spark.createDataFrame([], "content_id long, delta long")
+    updates = stored(spark, f"{out_dir}/counts")
+    if updates is None:
+        updates = spark.createDataFrame([], "content_id long, delta long, batch_id long")
+    latest = updates.groupBy("content_id").agg(F.max_by("delta", "batch_id").alias("delta"))
     if "rating_count" not in content.columns:
         content = content.withColumn("rating_count", F.lit(0))
     return (content.join(latest, "content_id", "left")

@@ -20,13 +20,13 @@ Pipeline:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.plans import studio_requests as sq
 from atelier.session import scratch_dir
 from atelier.sources.requests import BOOKING_ROUTES, CLIENT_ROUTES
+from atelier.sources.stored import stored
 from atelier.sources.tables import SPECS, Tables, table_path
 from atelier.streaming.rating_stream import single_file_glob, stream_source
 
@@ -36,18 +36,16 @@ AUDIT_COLUMNS = ["audit_id", "table_name", "operation", "record_id", "changed_by
 
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` (None before the first write)."""
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
-    except AnalysisException:
-        return None
+    rows = stored(spark, path)
+    return None if rows is None else rows.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def _compacted(spark: SparkSession, out_dir: str, table: str, batch_id: int) -> DataFrame | None:
     """The latest change per record after all batches before ``batch_id``."""
-    try:
-        versions = spark.read.parquet(f"{out_dir}/compacted/{table}").where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+    versions = stored(spark, f"{out_dir}/compacted/{table}")
+    if versions is None:
         return None
+    versions = versions.where(F.col("batch_id") < batch_id)
     last = versions.agg(F.max("batch_id")).first()[0]
     return None if last is None else versions.where(F.col("batch_id") == last).drop("batch_id")
 
