@@ -12,6 +12,7 @@ so neither a large upload nor many small ones are funnelled through one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from atelier.functions.columns import BOOKING_STATUSES, PRICE_UPPER, row_image
 from atelier.functions.ordinals import sequential_ids
 from atelier.plans.quality import CLIENT_TEXT_LIMITS
+from atelier.session import scratch_dir
 from atelier.sources.csv_uploads import bound_lines, upload_files
+from atelier.sources.stored import of_all_runs, save_run
 from atelier.sources.tables import SPECS, Tables
 
 CLIENT_PREFIX = "uploads/clients_"
@@ -95,7 +98,7 @@ def import_clients_csv(uploads: DataFrame, clients: DataFrame,
 
 def import_clients_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return import_clients_csv(t.csv_uploads, t.studio_clients).outcomes
+    return import_new_files(t.csv_uploads, t.studio_clients, scratch_dir(spark, "client-imports"), import_clients_csv)
 
 
 # --------------------------------------------------------------------------
@@ -181,28 +184,39 @@ def import_bookings_csv(uploads: DataFrame, bookings: DataFrame, clients: DataFr
 
 def import_bookings_csv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return import_bookings_csv(t.csv_uploads, t.bookings, t.studio_clients, t.studio_rooms,
-                               t.staff_members, t.tariff_packages).outcomes
+    return import_new_files(
+        t.csv_uploads, t.bookings, scratch_dir(spark, "booking-imports"),
+        lambda files, bookings: import_bookings_csv(files, bookings, t.studio_clients, t.studio_rooms,
+                                                    t.staff_members, t.tariff_packages))
 
 
 def booking_insert_changes(accepted: DataFrame, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """One INSERT change per imported booking, for the audit trail."""
+    """One INSERT change per imported booking, with its image as text, for the audit trail."""
     cols = SPECS["bookings"].columns
     return accepted.select(
         F.lit(None).cast("long").alias("request_id"),
         F.lit(run_time).cast("timestamp_ntz").alias("ts"),
         F.lit("bookings").alias("table_name"), F.lit("INSERT").alias("op"),
         F.col("booking_id").alias("record_id"),
-        F.lit(None).cast("string").alias("old_values"),
-        row_image(cols).alias("new_values"))
-
-
-def write_import(result: ImportResult, table_path: str, quarantine_path: str,
-                 skipped_path: str) -> None:
-    """Append accepted rows to the table; keep rejected lines and skipped files apart."""
-    result.accepted.write.mode("append").parquet(table_path)
-    result.rejected.write.mode("overwrite").parquet(quarantine_path)
-    result.skipped_files.write.mode("overwrite").parquet(skipped_path)
+        F.lit(None).cast("string").alias("before"),
+        row_image(cols).alias("after"))
+
+
+def import_new_files(uploads: DataFrame, table: DataFrame, folder: str,
+                     load: Callable[[DataFrame, DataFrame], ImportResult]) -> DataFrame:
+    """Import the files that no earlier run of ``folder`` has seen; return the outcomes of their lines.
+
+    ``load`` gets the new files and the table with all rows added so far.  A run holds ``added`` (the
+    accepted rows), ``outcomes``, ``rejected`` lines, ``skipped_files`` and the names of its ``files``.
+    """
+    spark = uploads.sparkSession
+    seen, added = (of_all_runs(spark, folder, name) for name in ("files", "added"))
+    if seen is not None:
+        uploads, table = uploads.join(seen, "file_name", "left_anti"), table.unionByName(added)
+    result = load(uploads, table)
+    return save_run(folder, {
+        "outcomes": result.outcomes, "added": result.accepted, "rejected": result.rejected,
+        "skipped_files": result.skipped_files, "files": uploads.select("file_name").distinct()})["outcomes"]
 
 
 # --------------------------------------------------------------------------

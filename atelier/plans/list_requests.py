@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 from atelier.functions.ordinals import id_bucket, sequential_ids
 from atelier.plans.library_reports import collection_entries, list_entries, list_items
+from atelier.session import scratch_dir
 from atelier.sources.requests import LIST_ROUTES, body_keys, distinct_requests
+from atelier.sources.stored import save_run
 from atelier.sources.tables import Tables
 
 
@@ -93,13 +95,9 @@ def append_list_items(requests: DataFrame, members: DataFrame, content: DataFram
 
 def append_list_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return append_list_items(t.api_requests, t.members, t.content_items).outcomes
-
-
-def write_list_items(result: ListAppendResult, path: str) -> None:
-    """Write the list items after the appends, clustered by list."""
-    (result.items.repartition("list_id").sortWithinPartitions("list_id", "position")
-     .write.mode("overwrite").parquet(path))
+    result = append_list_items(t.api_requests, t.members, t.content_items)
+    items = result.items.repartitionByRange("list_id", "position").sortWithinPartitions("list_id", "position")
+    return save_run(scratch_dir(spark, "list-items"), {"outcomes": result.outcomes, "list_items": items})["outcomes"]
 
 
 # --------------------------------------------------------------------------
@@ -170,9 +168,6 @@ UNION ALL SELECT 'ratings', CAST(count(*) AS BIGINT) FROM ratings
 
 def cascade_delete_members_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return cascade_delete_members(t.members, t.ratings, DELETE_MEMBER_IDS).report
-
-
-def write_member_delete(result: MemberDeleteResult, out_dir: str) -> None:
-    result.members.write.mode("overwrite").parquet(f"{out_dir}/members")
-    result.ratings.write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    result = cascade_delete_members(t.members, t.ratings, DELETE_MEMBER_IDS)
+    return save_run(scratch_dir(spark, "deleted-members"), {
+        "report": result.report, "members": result.members, "ratings": result.ratings})["report"]

@@ -109,16 +109,10 @@ class _Run:
 
     def audit(self) -> None:
         inserted = self.read("import_bookings", "inserted")
-        inserts = inserted.select(
-            F.lit(None).cast("long").alias("request_id"),
-            F.lit(self.run_time).cast("timestamp_ntz").alias("ts"),
-            F.lit("bookings").alias("table_name"), F.lit("INSERT").alias("op"),
-            F.col("booking_id").alias("record_id"),
-            F.lit(None).cast(SPECS["bookings"].schema).alias("before"),
-            F.struct(*[F.col(c) for c in SPECS["bookings"].columns]).alias("after"))
-        audit = sq.studio_audit_trail(inserts, self.read("apply_bookings", "changes"),
-                                      self.read("apply_clients", "changes"))
-        self.write("audit", "audit_log", audit)
+        changes = im.booking_insert_changes(inserted, self.run_time)
+        for step in ("apply_bookings", "apply_clients"):
+            changes = changes.unionByName(sq.changes_as_text(self.read(step, "changes")))
+        self.write("audit", "audit_log", sq.audit_rows(changes))
 
     def reports(self) -> None:
         t = self.t

@@ -14,6 +14,8 @@ from atelier.operators.constraints import (
     check_unique_earliest, union_all,
 )
 from atelier.plans.library_reports import collection_entries, list_entries
+from atelier.session import scratch_dir
+from atelier.sources.stored import save_run
 from atelier.sources.tables import SPECS, Tables, conform, read_raw
 
 # Text limits of the client table, in characters.
@@ -58,15 +60,12 @@ SELECT DISTINCT booking_id, rule FROM (
 
 def validate_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return validate_bookings(t.bookings, t.studio_clients, t.studio_rooms, t.staff_members,
-                             t.tariff_packages)
-
-
-def write_validated_bookings(bookings: DataFrame, violations: DataFrame, out_dir: str) -> None:
-    """Write clean and flagged bookings apart; flagged rows carry their rules."""
-    rules = violations.groupBy("booking_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    bookings.join(rules, "booking_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    bookings.join(rules, "booking_id").write.mode("overwrite").parquet(f"{out_dir}/flagged")
+    folder = scratch_dir(spark, "checked-bookings")
+    broken = save_run(f"{folder}/rules", {"rules": validate_bookings(
+        t.bookings, t.studio_clients, t.studio_rooms, t.staff_members, t.tariff_packages)})["rules"]
+    rules = broken.groupBy("booking_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    save_run(folder, {"clean": t.bookings.join(rules, "booking_id", "left_anti"), "flagged": t.bookings.join(rules, "booking_id")})
+    return broken
 
 
 def validate_clients(clients) -> DataFrame:
@@ -256,4 +255,4 @@ def load_typed_tables(spark: SparkSession, base_dir: str, names: list[str] | Non
 
 
 def load_typed_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_typed_tables(spark, base_dir, register=False).report
+    return load_typed_tables(spark, base_dir).report

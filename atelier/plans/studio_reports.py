@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from atelier.functions.columns import full_name, month_of
 from atelier.plans.sqltext import money_avg, money_sum
-from atelier.sources.tables import Tables, write_clustered
+from atelier.session import scratch_dir
+from atelier.sources.tables import Tables, write_along_curve, write_clustered
 
 OPEN_STATUSES = ("new", "confirmed")
 HELD_STATUSES = ("confirmed", "completed")
@@ -490,16 +491,21 @@ NEXT_BOOKINGS_SQL = UPCOMING_BOOKINGS_SQL.strip() + "\nLIMIT 50\n"
 
 
 def next_bookings_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return next_bookings(t.bookings, t.studio_clients, t.studio_rooms, t.staff_members,
-                         t.tariff_packages, "2025-06-01", 50)
+    t, path = Tables(spark, base_dir), f"{scratch_dir(spark, 'next-bookings')}/json"
+    found = next_bookings(t.bookings, t.studio_clients, t.studio_rooms, t.staff_members,
+                          t.tariff_packages, "2025-06-01", 50)
+    export_json(found, path)
+    return spark.read.schema(found.schema).option("timestampNTZFormat", JSON_TIME).json(path)
+
+
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def export_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON objects, one per line, keeping NULL fields."""
     (df.write.mode("overwrite")
      .option("ignoreNullFields", "false")
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .option("timestampNTZFormat", JSON_TIME)
      .json(path))
 
 
@@ -927,7 +933,13 @@ SELECT booking_id, strftime(session_date, '%Y-%m') AS session_month, room_id, cl
 
 
 def cluster_bookings_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (cluster_bookings_by_month(Tables(spark, base_dir).bookings)
+    bookings, folder = Tables(spark, base_dir).bookings, scratch_dir(spark, "bookings-by-month")
+    path = f"{folder}/bookings"
+    write_bookings_by_month(bookings, path)
+    # A second layout for filters on any of the three columns alone.
+    write_along_curve(cluster_bookings_by_month(bookings), f"{folder}/bookings-along-curve", ["room_id", "session_date", "client_id"],
+                      int(spark.conf.get("spark.sql.shuffle.partitions")), ["session_month"])
+    return (spark.read.schema(cluster_bookings_by_month(bookings).schema).parquet(path)
             .select("booking_id", "session_month", "room_id", "client_id", "session_date",
                     "status", "total_price"))
 

@@ -27,12 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atelier.functions.columns import BOOKING_STATUSES, PRICE_UPPER, row_image
+from atelier.functions.columns import BOOKING_STATUSES, PRICE_UPPER
 from atelier.functions.ordinals import sequential_ids
 from atelier.operators.mutations import update_where
 from atelier.operators.sequential import (first_effective_delete,
                                           resolve_patches)
+from atelier.session import scratch_dir
 from atelier.sources.requests import BOOKING_ROUTES, CLIENT_ROUTES, body_keys, distinct_requests
+from atelier.sources.stored import save_run
 from atelier.sources.tables import SPECS, Tables
 
 BOOKING_FIELDS = ["status", "total_price", "notes"]
@@ -136,7 +138,8 @@ def apply_booking_requests(requests: DataFrame, bookings: DataFrame, payments: D
         .when(~F.col("body_ok"), "bad_body")
         .when(F.col("_invalid"), "invalid")
     )
-    res = resolve_patches(r, "booking_id", BOOKING_FIELDS, blocked, order)
+    # Outcomes, changes and tables all follow from the resolved requests, so these are computed once.
+    res = resolve_patches(r.checkpoint(), "booking_id", BOOKING_FIELDS, blocked, order).checkpoint()
     columns = SPECS["bookings"].columns
     changes = _changes(res, "bookings", "booking_id", columns, BOOKING_FIELDS)
     outcomes = res.select("request_id", "route", "booking_id", "outcome")
@@ -148,7 +151,9 @@ def apply_booking_requests(requests: DataFrame, bookings: DataFrame, payments: D
 
 def apply_booking_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return apply_booking_requests(t.api_requests, t.bookings, t.payments, t.booking_services).outcomes
+    result = apply_booking_requests(t.api_requests, t.bookings, t.payments, t.booking_services)
+    return save_run(scratch_dir(spark, "booking-requests"), {
+        "outcomes": result.outcomes, "changes": result.changes, "bookings": result.table, "booking_services": result.extra})["outcomes"]
 
 
 # --------------------------------------------------------------------------
@@ -230,7 +235,7 @@ def apply_client_requests(requests: DataFrame, clients: DataFrame, bookings: Dat
     while True:
         r = base.join(conflicts.withColumn("_dup", F.lit(True)), "request_id", "left")
         blocked = F.coalesce(F.col("_static"), F.when(F.col("_dup").isNotNull(), "duplicate_email"))
-        res = resolve_patches(r, "client_id", CLIENT_FIELDS, blocked, order)
+        res = resolve_patches(r, "client_id", CLIENT_FIELDS, blocked, order).checkpoint()
         found = _email_conflicts(res, clients, order).checkpoint()
         differ = (found.join(conflicts, "request_id", "left_anti").limit(1).count()
                   + conflicts.join(found, "request_id", "left_anti").limit(1).count())
@@ -246,7 +251,9 @@ def apply_client_requests(requests: DataFrame, clients: DataFrame, bookings: Dat
 
 def apply_client_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return apply_client_requests(t.api_requests, t.studio_clients, t.bookings).outcomes
+    result = apply_client_requests(t.api_requests, t.studio_clients, t.bookings)
+    return save_run(scratch_dir(spark, "client-requests"), {
+        "outcomes": result.outcomes, "changes": result.changes, "studio_clients": result.table})["outcomes"]
 
 
 # --------------------------------------------------------------------------
@@ -267,8 +274,10 @@ def bulk_status_update(bookings: DataFrame, from_status: str, to_status: str,
 
 
 def bulk_status_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return bulk_status_update(Tables(spark, base_dir).bookings, "confirmed", "completed",
-                              dt.date(2025, 1, 1), dt.datetime(2025, 1, 1)).outcomes
+    result = bulk_status_update(Tables(spark, base_dir).bookings, "confirmed", "completed",
+                                dt.date(2025, 1, 1), dt.datetime(2025, 1, 1))
+    return save_run(scratch_dir(spark, "status-update"), {
+        "outcomes": result.outcomes, "changes": result.changes, "bookings": result.table})["outcomes"]
 
 
 BULK_STATUS_UPDATE_SQL = """
@@ -301,35 +310,21 @@ def change_key() -> Column:
 _JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def studio_changes(t: Tables, run_time: dt.datetime | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Studio row changes: imported bookings, booking requests, client requests."""
-    from atelier.plans import imports as im
-
-    run_time = run_time or im.DEFAULT_RUN_TIME
-    imported = im.import_bookings_csv(t.csv_uploads, t.bookings, t.studio_clients, t.studio_rooms,
-                                      t.staff_members, t.tariff_packages, run_time).accepted
-    columns = SPECS["bookings"].columns
-    inserts = imported.select(
-        F.lit(None).cast("long").alias("request_id"), F.lit(run_time).cast("timestamp_ntz").alias("ts"),
-        F.lit("bookings").alias("table_name"), F.lit("INSERT").alias("op"),
-        F.col("booking_id").alias("record_id"),
-        F.lit(None).cast(_booking_struct()).alias("before"),
-        F.struct(*[F.col(c) for c in columns]).alias("after"))
+def request_changes(t: Tables) -> DataFrame:
+    """Changes that booking and client requests make, with images as text."""
     bookings = apply_booking_requests(t.api_requests, t.bookings, t.payments, t.booking_services).changes
     clients = apply_client_requests(t.api_requests, t.studio_clients, t.bookings).changes
-    return inserts, bookings, clients
-
+    return changes_as_text(bookings).unionByName(changes_as_text(clients))
 
-def _booking_struct() -> T.StructType:
-    return SPECS["bookings"].schema
 
+def import_changes(t: Tables, run_time: dt.datetime | None = None) -> DataFrame:
+    """One insert per booking imported from the uploaded files, with its image as text."""
+    from atelier.plans import imports as im
 
-def studio_audit_trail(inserts: DataFrame, booking_changes: DataFrame,
-                       client_changes: DataFrame) -> DataFrame:
-    """Audit rows for imported bookings, booking updates and deletes, client updates."""
-    both = (changes_as_text(inserts).unionByName(changes_as_text(booking_changes))
-            .unionByName(changes_as_text(client_changes)))
-    return audit_rows(both)
+    run_time = run_time or im.DEFAULT_RUN_TIME
+    imported = im.import_bookings_csv(t.csv_uploads, t.bookings, t.studio_clients, t.studio_rooms,
+                                      t.staff_members, t.tariff_packages, run_time).accepted
+    return im.booking_insert_changes(imported, run_time)
 
 
 def changes_as_text(changes: DataFrame) -> DataFrame:
@@ -339,15 +334,18 @@ def changes_as_text(changes: DataFrame) -> DataFrame:
                           F.to_json("after", _JSON).alias("after"))
 
 
-def audit_rows(changes: DataFrame, first_id: int | Column = 1, keep_key: bool = False) -> DataFrame:
-    """Number the audited changes (images as text) into audit log rows from ``first_id`` on."""
-    rows = audited(changes).select(
+def _audit_columns(changes: DataFrame) -> DataFrame:
+    return audited(changes).select(
         "request_id", "table_name", F.col("op").alias("operation"), "record_id",
         F.lit(None).cast("string").alias("changed_by"),
         F.col("before").alias("old_values"), F.col("after").alias("new_values"),
         F.col("ts").alias("change_timestamp"), change_key().alias("change_key"))
+
+
+def audit_rows(changes: DataFrame, first_id: int | Column = 1, keep_key: bool = False) -> DataFrame:
+    """Number the audited changes (images as text) into audit log rows from ``first_id`` on."""
     # Range buckets: one import stamps all its rows with the same time.
-    numbered = sequential_ids(rows, ["change_timestamp", "table_name", "record_id", "change_key"],
+    numbered = sequential_ids(_audit_columns(changes), ["change_timestamp", "table_name", "record_id", "change_key"],
                               id_col="audit_id", start=first_id)
     cols = ["audit_id", "table_name", "operation", "record_id", "changed_by", "old_values",
             "new_values", "change_timestamp"]
@@ -355,18 +353,15 @@ def audit_rows(changes: DataFrame, first_id: int | Column = 1, keep_key: bool =
 
 
 def studio_audit_trail_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return studio_audit_trail(*studio_changes(Tables(spark, base_dir)))
+    """Audit rows for imported bookings, booking updates and deletes, client updates."""
+    t, folder = Tables(spark, base_dir), scratch_dir(spark, "studio-audit")
+    changes = save_run(f"{folder}/changes", {"changes": import_changes(t).unionByName(request_changes(t))})["changes"]
+    return save_run(folder, {"audit_log": audit_rows(changes)})["audit_log"]
 
 
 def request_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit rows caused by requests (imports left out)."""
-    t = Tables(spark, base_dir)
-    _, bookings, clients = studio_changes(t)
-    empty = bookings.limit(0)
-    return studio_audit_trail(empty.select(
-        "request_id", "ts", "table_name", "op", "record_id",
-        F.lit(None).cast(_booking_struct()).alias("before"),
-        F.lit(None).cast(_booking_struct()).alias("after")), bookings, clients)
+    """Audit rows caused by requests, not numbered: the reports below show the latest without their ids."""
+    return _audit_columns(request_changes(Tables(spark, base_dir)))
 
 
 def recent_studio_audit(audit: DataFrame, as_of: dt.datetime, days: int = 7,

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.functions.ordinals import id_bucket, max_before
+from atelier.session import scratch_dir
+from atelier.sources.stored import save_run
 from atelier.sources.tables import Tables
 
 RATING_ROUTES = ("POST /ratings", "DELETE /ratings")
@@ -86,10 +88,6 @@ FROM d
 
 
 def validate_api_requests_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate_api_requests(Tables(spark, base_dir).api_requests)
-
-
-def write_request_log(requests: DataFrame, path: str) -> None:
-    """Write the de-duplicated request log, one row per id, range-partitioned by id."""
-    (distinct_requests(requests).repartitionByRange("request_id")
-     .sortWithinPartitions("request_id").write.mode("overwrite").parquet(path))
+    requests = Tables(spark, base_dir).api_requests
+    log = distinct_requests(requests).repartitionByRange("request_id").sortWithinPartitions("request_id")
+    return save_run(scratch_dir(spark, "request-log"), {"checked": validate_api_requests(requests), "requests": log})["checked"]

@@ -8,6 +8,7 @@ columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -273,3 +274,29 @@ def write_clustered(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+# Steps per column in which rows are ordered along the curve: 2^8 equal parts of the rows.
+CURVE_BITS = 8
+
+
+def write_along_curve(df: DataFrame, path: str, columns: Sequence[str], files: int, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` so that a filter on any one of several number or date columns reads few files.
+
+    A sort serves its first column best and the others hardly.  Here every column is cut into equal
+    parts of the rows, and the bits of a row's part numbers, taken in turn, place it on a space-filling
+    (Morton) curve: rows near each other on it are near in all columns.  Each file holds a stretch.
+    """
+    numbers = {c: (F.unix_date(c) if df.schema[c].dataType == T.DateType() else F.col(c)).cast("double") for c in columns}
+    cuts = [i / 2**CURVE_BITS for i in range(1, 2**CURVE_BITS)]
+    found = df.agg(*[F.percentile_approx(number, cuts).alias(c) for c, number in numbers.items()]).first()
+    place = F.lit(0).cast("long")
+    for at, (c, number) in enumerate(numbers.items()):
+        part = F.size(F.filter(F.array(*map(F.lit, found[c] or [])), lambda cut: cut <= number))
+        for bit in range(CURVE_BITS):
+            taken = F.shiftright(part, bit).bitwiseAND(F.lit(1)).cast("long")
+            place = place.bitwiseOR(F.shiftleft(taken, bit * len(columns) + at))
+    placed = df.withColumn("_place", F.coalesce(place, F.lit(0)))
+    order = [*partition_by, "_place"]
+    writer = placed.repartitionByRange(files, *order).sortWithinPartitions(*order).drop("_place").write
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 import pytest
 
 from atelier.plans import imports as im
+from atelier.sources.stored import of_all_runs
 from atelier.sources.tables import Tables
 
 STATUSES = {"new", "confirmed", "completed", "cancelled"}
@@ -171,3 +172,15 @@ def test_quoting_and_short_rows(spark):
     acc = res.accepted.first()
     assert (acc.last_name, acc.is_problem_client) == ('O"Brien, jr', True)
     assert [r.file_name for r in res.skipped_files.collect()] == ["uploads/clients_y.txt"]
+
+
+def test_files_are_imported_once(spark, odd_dir, tmp_path):
+    t, folder = Tables(spark, odd_dir), str(tmp_path)
+    names = sorted(r.file_name for r in t.csv_uploads.where("file_name LIKE 'uploads/clients%'").select("file_name").distinct().collect())
+    some = t.csv_uploads.where(f"file_name <= '{names[len(names) // 2]}'")
+    first = im.import_new_files(some, t.studio_clients, folder, im.import_clients_csv)
+    rest = im.import_new_files(t.csv_uploads, t.studio_clients, folder, im.import_clients_csv)
+    at_once = im.import_clients_csv(t.csv_uploads, t.studio_clients).outcomes
+    assert sorted(map(str, first.unionByName(rest).collect())) == sorted(map(str, at_once.collect()))
+    assert im.import_new_files(t.csv_uploads, t.studio_clients, folder, im.import_clients_csv).count() == 0
+    assert of_all_runs(spark, folder, "added").count() == at_once.where("outcome = 'imported'").count() > 0
