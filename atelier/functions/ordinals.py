@@ -66,6 +66,33 @@ def sequential_ids(
     )
 
 
+def running_sums(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_cols: Sequence[str],
+    values: dict[str, Column],
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add, per row, the sum of each expression over the rows up to and including it.
+
+    Rows are summed in ``order_cols`` order within ``partition_cols``, whose values must not be NULL.
+    They are range-partitioned on both and checkpointed, as in :func:`sequential_ids`, so the rows of
+    one busy key are spread over many tasks; each part starts from the sums of its key's earlier parts.
+    """
+    parts, names = list(partition_cols), list(values)
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    b = (df.withColumns({f"_v_{k}": v for k, v in values.items()})
+         .repartitionByRange(n, *parts, *order_cols)
+         .withColumn("_bucket", F.spark_partition_id())
+         .checkpoint())
+    earlier = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = b.groupBy(*parts, "_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_s_{k}") for k in names]).select(
+        *parts, "_bucket", *[F.coalesce(F.sum(f"_s_{k}").over(earlier), F.lit(0)).alias(f"_c_{k}") for k in names])
+    within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return b.join(carried, [*parts, "_bucket"]).select(
+        *df.columns, *[(F.col(f"_c_{k}") + F.coalesce(F.sum(f"_v_{k}").over(within), F.lit(0))).alias(k) for k in names])
+
+
 def max_before(
     df: DataFrame,
     order_cols: Sequence[str],

@@ -13,7 +13,7 @@ from atelier.session import build_session
 TABLES = [
     "staff_members", "studio_rooms", "tariff_packages", "studio_clients", "bookings",
     "booking_services", "payments", "csv_uploads", "api_requests", "members",
-    "content_items", "ratings", "equipment", "maintenance_log", "additional_services",
+    "content_items", "ratings", "equipment", "maintenance_log", "additional_services", "dated_ratings",
 ]
 
 
