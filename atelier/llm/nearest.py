@@ -1,7 +1,8 @@
 """Nearest vectors by a block matrix join over 8-bit products with bounded error.
 
-Queries and candidates are packed into blocks and every block of queries meets every block of
-candidates.  Their 8-bit codes are multiplied as matrices; each product lies within a known distance
+Queries and candidates are packed into blocks, which are dealt to the cells of a grid: groups of query
+blocks are its rows and stripes of candidate blocks its columns.  A block is copied only along its own
+row or column, and each cell compares its queries with one candidate block after another.  Their 8-bit codes are multiplied as matrices; each product lies within a known distance
 of the true inner product, so a candidate whose upper bound stays below the k-th best lower bound
 cannot be among the nearest.  The pairs left are computed again in double precision, and a heap per
 query merges them from block to block.
@@ -23,6 +24,8 @@ from atelier.llm.tables import arrow_batches, read_table, written
 NEAREST = 20
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 4096
+# Query blocks that a cell of the grid holds at once, and candidate blocks that it reads.
+GROUP = 8
 STRIPE = 16
 
 # Whole-number products of 8-bit codes stay exact in single precision over so many components.
@@ -83,21 +86,20 @@ def search(queries: Block, candidates: Block, heaps: list[list[tuple[float, int]
 def usable(vectors: DataFrame, id: str, vector: str) -> DataFrame:
     """Ids and vectors without those that are null, zero, or hold null or non-finite components."""
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    kind = "array<float>" if dict(vectors.dtypes)[vector] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id).cast("long").alias("id"), F.col(vector).cast(kind).alias("v"))
     return rows.where(F.col("id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
 
 
-def packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Vectors in blocks of up to ``size``, one row each."""
+def packed(vectors: DataFrame, size: int) -> DataFrame:
+    """Vectors in blocks of up to ``size``, one row each, with the number of the part that they come from."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[int, list[tuple[int, bytes]]] = {}
 
         def row(width: int, rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
             ids = np.array([key for key, _ in rows], np.int64).tobytes()
-            return pa.RecordBatch.from_pylist(
-                [{"width": width, f"{name}_ids": ids, f"{name}_vectors": b"".join(data for _, data in rows)}]
-            )
+            return pa.RecordBatch.from_pylist([{"width": width, "ids": ids, "vectors": b"".join(data for _, data in rows)}])
 
         for batch in batches:
             lists = batch.column(1)
@@ -110,7 +112,7 @@ def packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
         for width, rows in waiting.items():
             yield row(width, rows)
 
-    return vectors.mapInArrow(pack, f"width long, {name}_ids binary, {name}_vectors binary")
+    return vectors.mapInArrow(pack, "width long, ids binary, vectors binary").withColumn("part", F.spark_partition_id())
 
 
 def nearest_vectors(queries: DataFrame, candidates: DataFrame, nearest: int = NEAREST, id: str = "vec_id",
@@ -121,35 +123,49 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, nearest: int = NE
     Vectors that are null, zero, or hold null or non-finite components take no part, and vectors only
     meet those of their own length.  Rows that repeat an id count once, with the first vector in order.
     """
-    arrow_batches(queries.sparkSession)
+    spark = queries.sparkSession
+    arrow_batches(spark)
     sides = []
     for side, size, name in ((queries, QUERY_BLOCK, "query"), (candidates, CANDIDATE_BLOCK, "candidate")):
         once = usable(side, id, vector).groupBy("id").agg(F.min("v").alias("v"))
         parts = max(1, -(-once.count() // size))
-        sides.append(written(packed(once.repartition(parts, "id"), size, name), name))
-    tiles = sides[0].withColumn("block", F.xxhash64("query_ids", "width")).join(
-        sides[1].withColumn("stripe", F.pmod(F.xxhash64("candidate_ids"), F.lit(max(1, sides[1].count() // STRIPE)))), "width"
+        sides.append(written(packed(once.repartition(parts, "id"), size), name))
+    blocks, others = (side.count() for side in sides)
+    stripes = max(1, others // STRIPE)
+    # Smaller groups than a cell could hold, as long as there are fewer cells than tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(1, min(blocks, max(-(-blocks // GROUP), tasks // stripes)))
+
+    def dealt(side: DataFrame, along: str, count: int, across: str, copies: int) -> DataFrame:
+        place = F.pmod("part", F.lit(count)).alias(along)
+        return side.select("width", "ids", "vectors", place, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(across))
+
+    cells = dealt(sides[0], "group", groups, "stripe", stripes).withColumn("candidates", F.lit(False)).unionByName(
+        dealt(sides[1], "stripe", stripes, "group", groups).withColumn("candidates", F.lit(True))
     )
 
-    def compare(batches: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-        block, heaps, now = None, [], None
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[Block, list]] = []
+        now = None
         for batch in batches:
             for i in range(batch.num_rows):
-                width, ids, vectors, other_ids, others, number, stripe = (column[i] for column in batch.columns)
-                width = width.as_py()
-                if (number.as_py(), stripe.as_py()) != now:
-                    if block:
-                        yield best_of(block, heaps)
-                    now = number.as_py(), stripe.as_py()
-                    block = block_of(ids, vectors, width)
-                    heaps = [[] for _ in block.ids]
-                search(block, block_of(other_ids, others, width), heaps, nearest)
-        if block:
-            yield best_of(block, heaps)
-
+                *cell, is_candidates, ids, vectors = (column[i] for column in batch.columns)
+                place = [part.as_py() for part in cell]
+                if place != now:
+                    yield from (best_of(block, heaps) for block, heaps in held)
+                    held, now = [], place
+                block = block_of(ids, vectors, place[-1])
+                if is_candidates.as_py():
+                    for asked, heaps in held:
+                        search(asked, block, heaps, nearest)
+                else:
+                    held.append((block, [[] for _ in block.ids]))
+        yield from (best_of(block, heaps) for block, heaps in held)
+
+    # Within a cell, vectors of one length come together, and queries before candidates.
     found = (
-        tiles.select("width", "query_ids", "query_vectors", "candidate_ids", "candidate_vectors", "block", "stripe")
-        .repartition("block", "stripe").sortWithinPartitions("block", "stripe")
+        cells.select("group", "stripe", "width", "candidates", "ids", "vectors")
+        .repartition("group", "stripe").sortWithinPartitions("group", "stripe", "width", "candidates")
         .mapInArrow(compare, "query_id long, found array<struct<score: double, vec_id: long>>")
     )
     order = "(a, b) -> CASE WHEN a.score > b.score OR (a.score = b.score AND a.vec_id < b.vec_id) THEN -1 ELSE 1 END"
@@ -160,7 +176,10 @@ def nearest_vectors(queries: DataFrame, candidates: DataFrame, nearest: int = NE
 
 
 def block_of(ids: pa.Scalar, vectors: pa.Scalar, width: int) -> Block:
-    return Block(np.frombuffer(ids.as_buffer(), np.int64), np.frombuffer(vectors.as_buffer(), float).reshape(-1, width))
+    """A block from its packed form, whose vectors are in single or double precision."""
+    keys, data = np.frombuffer(ids.as_buffer(), np.int64), vectors.as_buffer()
+    kind = f"f{data.size // (len(keys) * width)}"
+    return Block(keys, np.frombuffer(data, kind).reshape(-1, width).astype(float))
 
 
 def best_of(block: Block, heaps: list[list[tuple[float, int]]]) -> pa.RecordBatch:

@@ -225,6 +225,19 @@ def test_nearest_vectors_equal_all_pairs(spark):
     assert nearest.nearest_vectors(table.where("vec_id < 3"), table.where("vec_id < 3")).count() == 6
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_nearest_vectors_are_the_same_over_many_cells(spark, monkeypatch, kind):
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.normal(size=8 if i % 5 else 3).tolist()) for i in range(400)]
+    rows += [(i, rows[2][1]) for i in range(400, 600)]
+    table = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>").repartition(3)
+    queries = table.where("vec_id % 4 = 0")
+    whole = nearest.nearest_vectors(queries, table, 5).collect()
+    for name, size in {"QUERY_BLOCK": 6, "CANDIDATE_BLOCK": 20, "GROUP": 3, "STRIPE": 4}.items():
+        monkeypatch.setattr(nearest, name, size)
+    assert sorted(nearest.nearest_vectors(queries, table, 5).collect()) == sorted(whole) and len(whole) == 5 * 150
+
+
 def test_archives_round_trip_and_repeat(spark):
     big, small = "<p>Äh</p>" * 40, "tiny"
     pages = [(5, "http://a/ b", big), (2, "u", big), (9, None, big), (1, "v", small), (3, "w", small), (4, "x", None), (None, "y", big), (6, "z", "")]
