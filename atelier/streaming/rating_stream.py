@@ -6,11 +6,13 @@ Pipeline (one query, then a second one fed by the first one's change log):
    ``dropDuplicates(request_id)`` (its state holds one id per request).
 2. Static checks (body, score range, known member, known content) are
    stream-static joins; rejected requests never reach the state.
-3. ``applyInPandasWithState`` keyed by (user_id, content_id) applies the
-   surviving requests of each key in arrival order (received_at, then
-   request_id) to the key's state - exists, score, review - initialised
-   from the ratings table on first sight.  It emits one change row per
-   insert, update or delete.  No watermark: late requests are applied when
+3. ``applyInPandasWithState`` applies the surviving requests of each rating
+   (user_id, content_id) in arrival order (received_at, then request_id) to
+   the rating's state - exists, score, review - initialised from the ratings
+   table on first sight.  It emits one change row per insert, update or
+   delete.  Ratings are dealt by hash into a fixed number of groups, each
+   with one state that holds all its ratings, since a call to Python costs
+   far more than a request.  No watermark: late requests are applied when
    they arrive.
 4. ``foreachBatch`` writes the batch's changes and audit rows under its
    batch id (overwriting that folder, so a replayed batch writes the same
@@ -46,11 +48,16 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("new_score", T.ShortType()),
     T.StructField("action_type", T.StringType()),
 ])
+# One group's ratings, column by column; all lists have the same length.
 STATE_SCHEMA = T.StructType([
-    T.StructField("exists", T.BooleanType()),
-    T.StructField("score", T.LongType()),
-    T.StructField("review", T.StringType()),
+    T.StructField("user_ids", T.ArrayType(T.LongType())),
+    T.StructField("content_ids", T.ArrayType(T.LongType())),
+    T.StructField("exists", T.ArrayType(T.BooleanType())),
+    T.StructField("scores", T.ArrayType(T.LongType())),
+    T.StructField("reviews", T.ArrayType(T.StringType())),
 ])
+# Groups of ratings that share a state.  A checkpoint is only valid for the number it was made with.
+RATING_GROUPS = 256
 AUDIT_COLUMNS = ["audit_id", "user_id", "content_id", "old_score", "new_score", "action_type",
                  "action_at"]
 
@@ -64,28 +71,32 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
 
 
-def _apply_key(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply one key's requests in arrival order to its rating state."""
+def _apply_group(_, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Apply one group's requests in arrival order to the state of its ratings."""
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "request_id"])
+    ratings = {}
     if state.exists:
-        exists, score, review = state.get
-    else:
-        first = pdf.iloc[0]
-        exists = bool(_none(first["init_exists"]) or False)
-        score = _none(first["init_score"]) if exists else None
-        review = _none(first["init_review"]) if exists else None
+        user_ids, content_ids, *values = state.get
+        ratings = dict(zip(zip(user_ids, content_ids), zip(*values)))
     out = []
     for r in pdf.itertuples(index=False):
+        key = (r.user_id, r.content_id)
+        if key in ratings:
+            exists, score, review = ratings[key]
+        else:
+            exists = bool(_none(r.init_exists) or False)
+            score = int(r.init_score) if exists else None
+            review = _none(r.init_review) if exists else None
         if r.route == "POST /ratings":
             new_review = _none(r.review)
-            out.append((r.request_id, r.received_at, key[0], key[1], score if exists else None,
-                        int(r.score), "UPDATE" if exists else "INSERT"))
+            out.append((r.request_id, r.received_at, *key, score, int(r.score), "UPDATE" if exists else "INSERT"))
             review = (new_review if new_review is not None else review) if exists else new_review
             score, exists = int(r.score), True
         elif exists:
-            out.append((r.request_id, r.received_at, key[0], key[1], score, None, "DELETE"))
+            out.append((r.request_id, r.received_at, *key, score, None, "DELETE"))
             exists, score, review = False, None, None
-    state.update((exists, None if score is None else int(score), review))
+        ratings[key] = exists, score, review
+    state.update(tuple(map(list, zip(*(key + value for key, value in ratings.items())))))
     frame = pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
     yield frame.astype({"old_score": "Int16", "new_score": "Int16"})
 
@@ -105,9 +116,10 @@ def rating_changes_stream(source: DataFrame, ratings: DataFrame, members: DataFr
         F.col("review").alias("init_review"))
     keyed = effective.join(init, KEY, "left").select(
         *KEY, "request_id", "received_at", "route", "score", "review",
-        "init_exists", "init_score", "init_review")
-    return keyed.groupBy(*KEY).applyInPandasWithState(
-        _apply_key, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        "init_exists", "init_score", "init_review",
+        F.pmod(F.xxhash64(*KEY), F.lit(RATING_GROUPS)).alias("rating_group"))
+    return keyed.groupBy("rating_group").applyInPandasWithState(
+        _apply_group, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def _write_batch(out_dir: str):

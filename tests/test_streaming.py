@@ -51,6 +51,26 @@ def test_rating_stream_equals_batch_after_restart(spark, sf001, tmp_path):
     assert counts == want_counts
 
 
+def test_rating_stream_keeps_many_ratings_in_few_states(spark, tmp_path):
+    # Made-up requests: 3,000 members rate item 1, and the first 1,000 of them a second time.
+    body = "to_json(named_struct('user_id', id % 3000, 'content_id', 1, 'score', 1 + id DIV 3000))"
+    spark.range(4000).selectExpr(
+        "id AS request_id", "timestamp_ntz'2025-01-01 00:00:00' AS received_at", "'POST /ratings' AS route",
+        "CAST(NULL AS long) AS target_id", f"{body} AS body").write.parquet(str(tmp_path / "requests"))
+    changes = rs.rating_changes_stream(
+        rs.stream_source(spark, str(tmp_path / "requests")),
+        spark.createDataFrame([(5, 1, 9, None)], "user_id long, content_id long, score smallint, review string"),
+        spark.range(3000).withColumnRenamed("id", "member_id"), spark.range(1, 2).withColumnRenamed("id", "content_id"))
+    q = (changes.writeStream.format("memory").queryName("many_ratings")
+         .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {(r.user_id, r.old_score, r.new_score, r.action_type) for r in spark.table("many_ratings").collect()}
+    want = {(u, 9 if u == 5 else None, 1, "UPDATE" if u == 5 else "INSERT") for u in range(3000)}
+    assert got == want | {(u, 1, 2, "UPDATE") for u in range(1000)}
+    states = [o.numRowsTotal for p in q.recentProgress for o in p.stateOperators if "dedup" not in o.operatorName.lower()]
+    assert 0 < max(states) <= rs.RATING_GROUPS
+
+
 def test_rating_counts_job_matches_batch_when_nothing_is_late(spark, sf001):
     got = {r.content_id: r.rating_count for r in rs.stream_rating_counts_job(spark, sf001).collect()}
     assert len(got) == Tables(spark, sf001).content_items.count()
