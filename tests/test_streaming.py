@@ -71,6 +71,26 @@ def test_rating_stream_keeps_many_ratings_in_few_states(spark, tmp_path):
     assert 0 < max(states) <= rs.RATING_GROUPS
 
 
+def test_counters_follow_many_ratings_from_few_states(spark, tmp_path):
+    # Made-up requests: 1,000 members rate item 1, then the first 10 take their rating back.
+    body = "to_json(named_struct('user_id', id % 1000, 'content_id', 1, 'score', 7))"
+    spark.range(1010).selectExpr(
+        "id AS request_id", "timestamp_ntz'2025-01-01 00:00:00' AS received_at",
+        "IF(id < 1000, 'POST /ratings', 'DELETE /ratings') AS route", "CAST(NULL AS long) AS target_id",
+        f"{body} AS body").write.parquet(str(tmp_path / "requests"))
+    ratings = spark.createDataFrame([], "user_id long, content_id long, score smallint, review string")
+    content = spark.createDataFrame([(1, 5), (2, 3)], "content_id long, rating_count int")
+    out = str(tmp_path / "out")
+    rs.run_rating_stream(spark, str(tmp_path / "requests"), ratings, spark.range(1000).withColumnRenamed("id", "member_id"),
+                         content, out)
+    rs.run_count_stream(spark, out)
+    assert {tuple(r) for r in rs.rating_counts_table(spark, out, content).collect()} == {(1, 995), (2, 3)}
+    operators = spark.read.format("state-metadata").load(f"{out}/checkpoint/audit").collect()
+    ids = [o.operatorId for o in operators if "dedup" not in o.operatorName.lower()]
+    states = [spark.read.format("statestore").option("operatorId", i).load(f"{out}/checkpoint/audit").count() for i in ids]
+    assert 0 < max(states) <= rs.RATING_GROUPS
+
+
 def test_rating_counts_job_matches_batch_when_nothing_is_late(spark, sf001):
     got = {r.content_id: r.rating_count for r in rs.stream_rating_counts_job(spark, sf001).collect()}
     assert len(got) == Tables(spark, sf001).content_items.count()
